@@ -408,3 +408,45 @@ def query_expansion_job(spark, tables):
 
 def results_page_bundle_job(spark, tables):
     return srch.results_page_bundle(_collection(spark, tables), CORE, WORDS, FIELD, None, None, 0, 10)
+
+
+def _feed_stream(spark, tables):
+    from quarry.sources.tables import FEED_SCHEMA, stream_table, table_path
+    return stream_table(spark, table_path(tables, "doc_feed"), FEED_SCHEMA)
+
+
+def _run_ingest_stream(spark, tables):
+    from quarry.streaming import feed
+    base = open_collection(spark, tables)
+    root = work_dir(spark, "live")
+    feed.ingest_stream(base, _feed_stream(spark, tables), root, f"{root}-checkpoint")
+    return base, root
+
+
+def ingest_stream_job(spark, tables):
+    from quarry.streaming import feed
+    base, root = _run_ingest_stream(spark, tables)
+    return feed.live_collection(base, root).select(*ingest.COLLECTION_COLUMNS)
+
+
+def stream_term_stats_job(spark, tables):
+    from quarry.streaming import feed
+    base, root = _run_ingest_stream(spark, tables)
+    return feed.live_term_stats(base, root)
+
+
+def stream_facet_counts_job(spark, tables):
+    from quarry.streaming import feed
+    base, root = _run_ingest_stream(spark, tables)
+    return feed.live_facet_counts(base, root)
+
+
+def stream_standing_queries_job(spark, tables):
+    from quarry.streaming import feed
+    base = open_collection(spark, tables)
+    queries = feed.saved_queries(read_table(spark, tables, "search_log"), ix.TextIndex.from_documents(base).vocabulary)
+    queries = queries.persist()
+    root = work_dir(spark, "standing")
+    feed.run_feed_stream(_feed_stream(spark, tables), f"{root}-checkpoint",
+                         lambda df, bid: feed.standing_queries_batch(queries, root, df, bid))
+    return feed.standing_query_counts(spark, root)

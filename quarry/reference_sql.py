@@ -1,8 +1,367 @@
-"""Reference SQL for jobs whose result plain SQL can state (DuckDB dialect).
+r"""Reference SQL for jobs whose result plain SQL can state (DuckDB dialect).
 
 Each statement reads the tables as views named after them and uses the same
-example parameters as :mod:`quarry.jobs`.  Tests compare the Spark jobs with
-these statements on small tables.
+example parameters as :mod:`quarry.jobs` (core 'assets', field 'subject',
+words 'treboba zionain').  Tests compare the Spark jobs with these
+statements on small tables; ordered results are compared through their
+``rank`` column.
 """
 
-QUERIES: dict[str, str] = {}
+# Token occurrences of title and subject: maximal runs of letters and digits
+# of the lower-cased text, numbered from 0.
+TOKENS_CTE = r"""
+tok_lists AS (
+    SELECT core, id, 'title' AS field, regexp_extract_all(lower(title), '[\p{L}\p{N}]+') AS toks FROM core_docs
+    UNION ALL
+    SELECT core, id, 'subject' AS field, regexp_extract_all(lower(subject), '[\p{L}\p{N}]+') AS toks FROM core_docs
+),
+tokens AS (
+    SELECT core, id, field, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS term,
+           CAST(len(toks) AS BIGINT) AS dl
+    FROM tok_lists WHERE len(toks) > 0
+),
+postings AS (
+    SELECT core, field, term, id, CAST(count(*) AS BIGINT) AS tf, list(pos ORDER BY pos) AS positions,
+           any_value(dl) AS dl
+    FROM tokens GROUP BY core, field, term, id
+),
+vocab AS (
+    SELECT core, field, term, CAST(count(*) AS BIGINT) AS df, CAST(sum(tf) AS BIGINT) AS total_tf
+    FROM postings GROUP BY core, field, term
+),
+fstats AS (
+    SELECT core, field, CAST(count(*) AS BIGINT) AS n_docs, avg(len(toks)) AS avgdl
+    FROM tok_lists WHERE len(toks) > 0 GROUP BY core, field
+)
+"""
+
+# BM25 of every posting of the query words in (assets, subject).
+BM25_CTE = r"""
+q AS (SELECT DISTINCT unnest(regexp_extract_all(lower('treboba zionain'), '[\p{L}\p{N}]+')) AS term),
+scored AS (
+    SELECT p.id, p.term,
+           ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) * p.tf * 2.2
+             / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl)) AS score
+    FROM postings p JOIN q USING (term)
+    JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets' AND p.field = 'subject'
+),
+rel AS (SELECT id, sum(score) AS score FROM scored GROUP BY id)
+"""
+
+ANALYZE_SQL = "WITH " + TOKENS_CTE + "SELECT core, id, field, pos, term FROM tokens"
+BUILD_POSTINGS_SQL = "WITH " + TOKENS_CTE + "SELECT core, field, term, id, tf, positions, dl FROM postings"
+TERM_STATS_SQL = "WITH " + TOKENS_CTE + "SELECT core, field, term, df, total_tf FROM vocab"
+FIELD_STATS_SQL = "WITH " + TOKENS_CTE + "SELECT core, field, n_docs, avgdl FROM fstats"
+BUILD_INDEX_SQL = "WITH " + TOKENS_CTE + r"""
+SELECT d.core, CAST(d.docs AS BIGINT) AS docs, CAST(coalesce(p.postings, 0) AS BIGINT) AS postings,
+       CAST(coalesce(v.terms, 0) AS BIGINT) AS terms, CAST(coalesce(p.tokens, 0) AS BIGINT) AS tokens
+FROM (SELECT core, count(*) AS docs FROM core_docs GROUP BY core) d
+LEFT JOIN (SELECT core, count(*) AS postings, sum(tf) AS tokens FROM postings GROUP BY core) p USING (core)
+LEFT JOIN (SELECT core, count(*) AS terms FROM vocab GROUP BY core) v USING (core)
+"""
+COLLECTION_SCAN_SQL = "SELECT *, 1.0::DOUBLE AS score FROM core_docs WHERE core = 'assets'"
+
+TERM_QUERY_SQL = "WITH " + TOKENS_CTE + r""",
+q AS (SELECT DISTINCT unnest(regexp_extract_all(lower('Mebosi treboba'), '[\p{L}\p{N}]+')) AS term),
+scored AS (
+    SELECT p.id, p.term,
+           ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) * p.tf * 2.2
+             / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl)) AS score
+    FROM postings p JOIN q USING (term)
+    JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets' AND p.field = 'subject'
+)
+SELECT id, sum(score) AS score FROM scored GROUP BY id HAVING count(*) = (SELECT count(*) FROM q)
+"""
+
+RELEVANCE_RANK_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r"""
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score FROM rel
+"""
+
+TOP_K_SQL = "SELECT * FROM (" + RELEVANCE_RANK_SQL + ") WHERE rank <= 500"
+PAGE_SQL = "SELECT * FROM (" + RELEVANCE_RANK_SQL + ") WHERE rank > 10 AND rank <= 30"
+
+SORT_BY_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r"""
+SELECT CAST(row_number() OVER (ORDER BY d.price DESC NULLS LAST, d.published ASC NULLS LAST, d.id) AS BIGINT) AS rank,
+       d.id, d.price, d.published
+FROM rel JOIN core_docs d USING (id) WHERE d.core = 'assets'
+"""
+
+POST_SORT_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+top AS (SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score
+                       FROM rel) WHERE rank <= 20)
+SELECT t.rank, CAST(row_number() OVER (ORDER BY d.price ASC NULLS LAST, t.id) AS BIGINT) AS new_rank,
+       t.id, t.score, d.price
+FROM top t JOIN core_docs d USING (id)
+"""
+
+POST_FILTER_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+top AS (SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score
+                       FROM rel) WHERE rank <= 50)
+SELECT t.rank, t.id, d.category, d.price, t.score FROM top t JOIN core_docs d USING (id) WHERE d.price < 100
+"""
+
+FILTER_QUERY_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r"""
+SELECT r.id, r.score FROM rel r JOIN core_docs d USING (id)
+WHERE d.in_stock AND d.price IS NOT NULL AND d.price >= 10
+"""
+
+SEARCH_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+top AS (SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY d.price DESC NULLS LAST, r.id) AS BIGINT) AS rank, r.id, r.score
+    FROM rel r JOIN core_docs d USING (id)) WHERE rank <= 50)
+SELECT t.rank, t.id, d.title, d.subject, d.category, d.price, t.score
+FROM top t JOIN core_docs d USING (id) WHERE d.category = 'pump'
+"""
+
+SEARCH_PAGE_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+ordered AS (
+    SELECT CAST(row_number() OVER (ORDER BY round(r.score, 6) DESC, r.id) AS BIGINT) AS rank, r.id, r.score
+    FROM rel r JOIN core_docs d USING (id) WHERE d.in_stock)
+SELECT o.rank, o.id, d.title, d.subject, d.category, d.price, o.score
+FROM ordered o JOIN core_docs d USING (id) WHERE o.rank > 10 AND o.rank <= 30
+"""
+
+COUNT_MATCHES_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r"""
+SELECT CAST(count(*) AS BIGINT) AS matches FROM rel r JOIN core_docs d USING (id) WHERE d.in_stock
+"""
+
+CLAUSE_BOOST_SQL = "WITH " + TOKENS_CTE + r""",
+q AS (SELECT DISTINCT unnest(regexp_extract_all(lower('treboba zionain'), '[\p{L}\p{N}]+')) AS term),
+w AS (SELECT 'title' AS field, 2.0 AS weight UNION ALL SELECT 'subject', 1.0),
+scored AS (
+    SELECT p.id, w.weight * ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) * p.tf * 2.2
+             / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl)) AS score
+    FROM postings p JOIN q USING (term) JOIN w USING (field)
+    JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets'
+),
+agg AS (SELECT id, sum(score) AS score FROM scored GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score FROM agg
+"""
+
+DISMAX_SQL = "WITH " + TOKENS_CTE + r""",
+q AS (SELECT DISTINCT unnest(regexp_extract_all(lower('treboba zionain'), '[\p{L}\p{N}]+')) AS term),
+w AS (SELECT 'title' AS field, 2.0 AS weight UNION ALL SELECT 'subject', 1.0),
+scored AS (
+    SELECT p.id, p.term, w.weight * ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) * p.tf * 2.2
+             / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl)) AS s
+    FROM postings p JOIN q USING (term) JOIN w USING (field)
+    JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets'
+),
+per_term AS (SELECT id, term, max(s) + 0.3 * (sum(s) - max(s)) AS s FROM scored GROUP BY id, term),
+agg AS (SELECT id, sum(s) AS score FROM per_term GROUP BY id HAVING sum(s) > 0)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score FROM agg
+"""
+
+BOOST_QUERY_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+agg AS (SELECT r.id, r.score + 2.0 * (CASE WHEN d.category = 'pump' THEN 1.0 ELSE 0.0 END) AS score
+        FROM rel r JOIN core_docs d USING (id))
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score FROM agg
+"""
+
+BOOST_FUNCTION_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+agg AS (SELECT r.id, r.score + 1.0 * ln(1 + coalesce(CAST(d.views AS DOUBLE), 0)) AS score
+        FROM rel r JOIN core_docs d USING (id))
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score FROM agg
+"""
+
+RANGE_QUERY_SQL = r"""
+SELECT id, 1.0::DOUBLE AS score FROM core_docs
+WHERE core = 'assets' AND price IS NOT NULL AND price >= 20 AND price < 100
+"""
+
+PREFIX_QUERY_SQL = "WITH " + TOKENS_CTE + r"""
+SELECT DISTINCT id, 1.0::DOUBLE AS score FROM tokens
+WHERE core = 'assets' AND field = 'subject' AND starts_with(term, 'tre')
+"""
+
+WILDCARD_QUERY_SQL = "WITH " + TOKENS_CTE + r"""
+SELECT DISTINCT id, 1.0::DOUBLE AS score FROM tokens
+WHERE core = 'assets' AND field = 'subject' AND term LIKE 'tr_b%a'
+"""
+
+REGEX_QUERY_SQL = "WITH " + TOKENS_CTE + r"""
+SELECT DISTINCT id, 1.0::DOUBLE AS score FROM tokens
+WHERE core = 'assets' AND field = 'subject' AND regexp_full_match(term, 't[a-z]+ba|me(bo)+si')
+"""
+
+DEFAULT_QUERY_SQL = "SELECT id, 1.0::DOUBLE AS score FROM core_docs WHERE core = 'assets' AND category = 'pump'"
+
+REMOVE_STOPWORDS_SQL = "WITH " + TOKENS_CTE + r""",
+stops AS (SELECT DISTINCT lower(trim(term)) AS term FROM stop_terms WHERE lang = 'en')
+SELECT core, id, field, pos, term FROM tokens WHERE term NOT IN (SELECT term FROM stops)
+"""
+
+FACET_FIELD_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+hits AS (SELECT d.* FROM core_docs d JOIN rel USING (id)),
+vals AS (
+    SELECT 'category' AS field, category AS value FROM hits WHERE category IS NOT NULL
+    UNION ALL
+    SELECT 'tags', v FROM (SELECT DISTINCT id, unnest(tags) AS v FROM hits) WHERE v IS NOT NULL
+),
+counts AS (SELECT field, value, CAST(count(*) AS BIGINT) AS count FROM vals GROUP BY field, value)
+SELECT * FROM (
+    SELECT field, value, count, CAST(row_number() OVER (PARTITION BY field ORDER BY count DESC, value) AS INTEGER) AS rank
+    FROM counts) WHERE rank <= 100
+"""
+
+FACET_QUERY_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+hits AS (SELECT d.* FROM core_docs d JOIN rel USING (id))
+SELECT 'cheap' AS label, CAST(count(*) FILTER (WHERE price < 20) AS BIGINT) AS count FROM hits
+UNION ALL SELECT 'middle', count(*) FILTER (WHERE price >= 20 AND price < 100) FROM hits
+UNION ALL SELECT 'dear', count(*) FILTER (WHERE price >= 100) FROM hits
+UNION ALL SELECT 'stocked', count(*) FILTER (WHERE in_stock) FROM hits
+UNION ALL SELECT 'recent', count(*) FILTER (WHERE published >= TIMESTAMPTZ '2024-01-01 00:00:00+00') FROM hits
+"""
+
+COLLECTION_FACETS_SQL = r"""
+WITH vals AS (
+    SELECT core, 'category' AS field, category AS value FROM core_docs WHERE category IS NOT NULL
+    UNION ALL
+    SELECT core, 'tags', v FROM (SELECT DISTINCT core, id, unnest(tags) AS v FROM core_docs) WHERE v IS NOT NULL
+),
+counts AS (SELECT core, field, value, CAST(count(*) AS BIGINT) AS count FROM vals GROUP BY ALL)
+SELECT core, field, value, count,
+       CAST(row_number() OVER (PARTITION BY core, field ORDER BY count DESC, value) AS INTEGER) AS rank
+FROM counts
+"""
+
+DISCOVER_SHAPE_SQL = r"""
+SELECT core, name, type,
+       CASE WHEN type = 'boolean' THEN 'BOOLEAN'
+            WHEN type IN ('pdouble', 'pfloat', 'plong') THEN 'NUMBER'
+            WHEN type = 'pdate' THEN 'DATETIME' ELSE 'STRING' END AS base_type,
+       CAST(position AS INTEGER) AS position, indexed, stored
+FROM (SELECT *, row_number() OVER (PARTITION BY core, name ORDER BY position) AS rn FROM field_decls)
+WHERE rn = 1
+"""
+
+DUPLICATE_SUBJECTS_SQL = r"""
+WITH d AS (SELECT core, id, subject FROM core_docs WHERE subject IS NOT NULL AND trim(subject) <> ''),
+g AS (SELECT core, subject, min(id) AS group_id, CAST(count(*) AS BIGINT) AS group_size
+      FROM d GROUP BY core, subject HAVING count(*) >= 2)
+SELECT d.core, d.id, g.group_id, g.group_size FROM d JOIN g USING (core, subject)
+"""
+
+QUERY_TERM_POPULARITY_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM search_log),
+t AS (SELECT DISTINCT core, request_id, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS term FROM r),
+c AS (SELECT core, term, CAST(count(*) AS BIGINT) AS requests FROM t GROUP BY core, term)
+SELECT * FROM (SELECT core, term, requests,
+                      CAST(row_number() OVER (PARTITION BY core ORDER BY requests DESC, term) AS INTEGER) AS rank
+               FROM c) WHERE rank <= 100
+"""
+
+SPELL_CHECK_SQL = "WITH " + TOKENS_CTE + r""",
+r AS (SELECT DISTINCT ON (request_id) * FROM search_log),
+w AS (SELECT DISTINCT core, unnest(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS word FROM r)
+SELECT w.core, w.word, CAST(coalesce(v.df, 0) AS BIGINT) AS frequency, coalesce(v.df, 0) > 0 AS correct
+FROM w LEFT JOIN vocab v ON v.core = w.core AND v.field = 'subject' AND v.term = w.word
+"""
+
+AUTOCOMPLETE_TERMS_SQL = "WITH " + TOKENS_CTE + r""",
+v AS (SELECT core, term, df FROM vocab WHERE field = 'subject' AND length(term) >= 3),
+p AS (SELECT core, term, df, substr(term, 1, 2) AS prefix FROM v
+      UNION ALL SELECT core, term, df, substr(term, 1, 3) FROM v)
+SELECT * FROM (SELECT core, prefix, term, df,
+                      CAST(row_number() OVER (PARTITION BY core, prefix ORDER BY df DESC, term) AS INTEGER) AS rank
+               FROM p) WHERE rank <= 5
+"""
+
+ZERO_RESULT_QUERIES_SQL = "WITH " + TOKENS_CTE + r""",
+r AS (SELECT DISTINCT ON (request_id) *, regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+') AS toks,
+             coalesce(query_field, 'subject') AS fld FROM search_log),
+q AS (SELECT * FROM r WHERE len(toks) > 0),
+found AS (
+    SELECT DISTINCT q.request_id FROM q, unnest(q.toks) AS u(term)
+    JOIN vocab v ON v.core = q.core AND v.field = q.fld AND v.term = u.term
+    WHERE q.fld <> 'category'
+    UNION
+    SELECT q.request_id FROM q WHERE q.fld = 'category'
+      AND EXISTS (SELECT 1 FROM core_docs d WHERE d.core = q.core AND d.category = trim(q.query_text))
+)
+SELECT core, array_to_string(toks, ' ') AS query, CAST(count(*) AS BIGINT) AS requests,
+       min(requested_at) AS first_seen, max(requested_at) AS last_seen
+FROM q WHERE request_id NOT IN (SELECT request_id FROM found)
+GROUP BY core, array_to_string(toks, ' ')
+"""
+
+HIGHLIGHT_SQL = r"""
+WITH d AS (SELECT id, title, subject FROM core_docs WHERE core = 'assets'),
+p AS (
+    SELECT id, title, subject,
+           regexp_extract_all(title, '[\p{L}\p{N}]+|[^\p{L}\p{N}]+') AS tp,
+           regexp_extract_all(subject, '[\p{L}\p{N}]+|[^\p{L}\p{N}]+') AS sp
+    FROM d
+),
+m AS (
+    SELECT id,
+        CASE WHEN title IS NULL THEN NULL ELSE array_to_string(list_transform(tp, lambda x: CASE WHEN lower(x) IN ('treboba', 'mebosi')
+             THEN '<span style="background-color: #FFFF00">' || x || '</span>' ELSE x END), '') END AS title,
+        CASE WHEN subject IS NULL THEN NULL ELSE array_to_string(list_transform(sp, lambda x: CASE WHEN lower(x) IN ('treboba', 'mebosi')
+             THEN '<span style="background-color: #FFFF00">' || x || '</span>' ELSE x END), '') END AS subject,
+        CAST(coalesce(len(list_filter(tp, lambda x: lower(x) IN ('treboba', 'mebosi'))), 0)
+           + coalesce(len(list_filter(sp, lambda x: lower(x) IN ('treboba', 'mebosi'))), 0) AS INTEGER) AS marks
+    FROM p
+)
+SELECT * FROM m WHERE marks > 0
+"""
+
+UPSERT_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM doc_batches WHERE batch_id = 1 AND id IS NOT NULL),
+top AS (SELECT id, max(seq) AS seq FROM b GROUP BY id),
+at_top AS (SELECT b.* FROM b JOIN top USING (id, seq)),
+ok AS (SELECT id FROM at_top GROUP BY id HAVING count(*) = 1),
+win AS (SELECT a.* FROM at_top a JOIN ok USING (id))
+SELECT id, core, title, subject, category, price, weight, views, in_stock, published, tags, updated_at
+FROM core_docs WHERE id NOT IN (SELECT id FROM win)
+UNION ALL
+SELECT id, core, title, subject, category, price, weight, views, in_stock, published, tags, updated_at FROM win
+"""
+
+INGEST_TABLE_SQL = UPSERT_SQL.replace("WHERE batch_id = 1 AND id IS NOT NULL", "WHERE id IS NOT NULL")
+
+QUERIES: dict[str, str] = {
+    "analyze": ANALYZE_SQL,
+    "build_postings": BUILD_POSTINGS_SQL,
+    "term_stats": TERM_STATS_SQL,
+    "field_stats": FIELD_STATS_SQL,
+    "build_index": BUILD_INDEX_SQL,
+    "collection_scan": COLLECTION_SCAN_SQL,
+    "term_query": TERM_QUERY_SQL,
+    "relevance_rank": RELEVANCE_RANK_SQL,
+    "top_k": TOP_K_SQL,
+    "page": PAGE_SQL,
+    "sort_by": SORT_BY_SQL,
+    "post_sort": POST_SORT_SQL,
+    "post_filter": POST_FILTER_SQL,
+    "filter_query": FILTER_QUERY_SQL,
+    "search": SEARCH_SQL,
+    "search_page": SEARCH_PAGE_SQL,
+    "count_matches": COUNT_MATCHES_SQL,
+    "clause_boost": CLAUSE_BOOST_SQL,
+    "dismax": DISMAX_SQL,
+    "boost_query": BOOST_QUERY_SQL,
+    "boost_function": BOOST_FUNCTION_SQL,
+    "range_query": RANGE_QUERY_SQL,
+    "prefix_query": PREFIX_QUERY_SQL,
+    "wildcard_query": WILDCARD_QUERY_SQL,
+    "regex_query": REGEX_QUERY_SQL,
+    "default_query": DEFAULT_QUERY_SQL,
+    "remove_stopwords": REMOVE_STOPWORDS_SQL,
+    "facet_field": FACET_FIELD_SQL,
+    "facet_query": FACET_QUERY_SQL,
+    "collection_facets": COLLECTION_FACETS_SQL,
+    "discover_shape": DISCOVER_SHAPE_SQL,
+    "duplicate_subjects": DUPLICATE_SUBJECTS_SQL,
+    "query_term_popularity": QUERY_TERM_POPULARITY_SQL,
+    "spell_check": SPELL_CHECK_SQL,
+    "autocomplete_terms": AUTOCOMPLETE_TERMS_SQL,
+    "zero_result_queries": ZERO_RESULT_QUERIES_SQL,
+    "highlight": HIGHLIGHT_SQL,
+    "upsert": UPSERT_SQL,
+    "ingest_table": INGEST_TABLE_SQL,
+}
