@@ -74,9 +74,12 @@ def _phrase_candidates(index: TextIndex, core: str, field: str, terms: Sequence[
 
 def _exact_phrase_tf(pos: Column, terms: Sequence[str]) -> Column:
     """Start positions p with terms[i] at p + i, counted."""
+    def shift_back(offset: int):
+        return lambda x: x - F.lit(offset)
+
     starts = pos[terms[0]]
     for i, t in enumerate(terms[1:], start=1):
-        starts = F.array_intersect(starts, F.transform(pos[t], lambda x, i=i: x - F.lit(i)))
+        starts = F.array_intersect(starts, F.transform(pos[t], shift_back(i)))
     return F.size(starts).cast("bigint")
 
 

@@ -168,6 +168,21 @@ agg AS (SELECT r.id, r.score + 1.0 * ln(1 + coalesce(CAST(d.views AS DOUBLE), 0)
 SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score FROM agg
 """
 
+PHRASE_QUERY_SQL = "WITH " + TOKENS_CTE + r""",
+hits AS (
+    SELECT a.id, a.dl, CAST(count(*) AS BIGINT) AS tf
+    FROM tokens a JOIN tokens b ON a.core = b.core AND a.field = b.field AND a.id = b.id AND b.pos = a.pos + 1
+    WHERE a.core = 'assets' AND a.field = 'subject' AND a.term = 'treboba' AND b.term = 'mebosi'
+    GROUP BY a.id, a.dl
+),
+st AS (
+    SELECT sum(ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5))) AS idf, any_value(s.avgdl) AS avgdl
+    FROM vocab v JOIN fstats s USING (core, field)
+    WHERE v.core = 'assets' AND v.field = 'subject' AND v.term IN ('treboba', 'mebosi')
+)
+SELECT h.id, h.tf, st.idf * h.tf * 2.2 / (h.tf + 1.2 * (0.25 + 0.75 * h.dl / st.avgdl)) AS score FROM hits h, st
+"""
+
 RANGE_QUERY_SQL = r"""
 SELECT id, 1.0::DOUBLE AS score FROM core_docs
 WHERE core = 'assets' AND price IS NOT NULL AND price >= 20 AND price < 100
@@ -346,6 +361,7 @@ QUERIES: dict[str, str] = {
     "dismax": DISMAX_SQL,
     "boost_query": BOOST_QUERY_SQL,
     "boost_function": BOOST_FUNCTION_SQL,
+    "phrase_query": PHRASE_QUERY_SQL,
     "range_query": RANGE_QUERY_SQL,
     "prefix_query": PREFIX_QUERY_SQL,
     "wildcard_query": WILDCARD_QUERY_SQL,
