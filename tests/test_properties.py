@@ -209,3 +209,13 @@ def test_near_duplicates_recall_and_precision(spark, small_tables):
     high = [p for p, j in true_pairs.items() if j >= 0.9]
     assert all(p in true_pairs and abs(got[p] - true_pairs[p]) <= 0.1 for p in got)
     assert sum(p in got for p in high) >= 0.95 * len(high)
+
+
+def test_similar_documents_pruning_is_exact(spark, small_tables):
+    c = srch.Collection.from_documents(open_collection(spark, small_tables))
+    seeds = c.docs.select("core", F.col("id").alias("seed_id"))
+    def rows(df):
+        return sorted((r["seed_id"], r["id"], round(r["score"], 6), r["rank"]) for r in df.collect())
+    full = rows(similar.similar_documents(c.index, seeds, min_df=2))
+    assert full == rows(similar.similar_documents(c.index, seeds, min_df=2, prune=True))
+    assert all(s != i for s, i, _, _ in full)
