@@ -450,3 +450,9 @@ def stream_standing_queries_job(spark, tables):
     feed.run_feed_stream(_feed_stream(spark, tables), f"{root}-checkpoint",
                          lambda df, bid: feed.standing_queries_batch(queries, root, df, bid))
     return feed.standing_query_counts(spark, root)
+
+
+def replay_search_log_job(spark, tables):
+    c = _collection(spark, tables)
+    return logs.replay_search_log(c.index, c.docs, read_table(spark, tables, "search_log"),
+                                  read_table(spark, tables, "stop_terms"))
