@@ -21,7 +21,7 @@ from quarry.operators import analysis, facets, highlight as hl, index as ix, ing
 from quarry.operators.results import page, post_filter, post_sort, rank_all, sort_order, top_k
 from quarry.operators import scoring
 from quarry.plans import logs, search as srch
-from quarry.session import work_dir
+from quarry.session import pin, work_dir
 from quarry.sources.tables import open_collection, read_table, collection_scan
 
 # Example parameters of the jobs.
@@ -275,7 +275,8 @@ def conform_types_job(spark, tables):
 
 
 def upsert_job(spark, tables):
-    docs, _rejected = ingest.upsert(open_collection(spark, tables), read_table(spark, tables, "doc_batches"), 1)
+    docs, rejected = ingest.upsert(open_collection(spark, tables), read_table(spark, tables, "doc_batches"), 1)
+    rejected.write.parquet(work_dir(spark, "upsert-quarantine"))
     return docs
 
 
@@ -289,7 +290,8 @@ def ingest_table_job(spark, tables):
 
 def ingest_json_job(spark, tables):
     feed = read_table(spark, tables, "doc_feed")
-    parsed = ingest.parse_feed(feed)
+    # Parsed once and pinned: quarantine, type report and winners all read it.
+    parsed = pin(ingest.parse_feed(feed))
     root = work_dir(spark, "collection")
     ingest.feed_rejections(parsed).write.parquet(f"{root}-quarantine")
     ingest.wrong_type_report(parsed).write.parquet(f"{root}-wrong-types")
@@ -317,18 +319,14 @@ def feed_schema_drift_job(spark, tables):
 
 def incremental_index_update_job(spark, tables):
     docs = open_collection(spark, tables)
-    base = ix.TextIndex.from_documents(docs)
+    batches = read_table(spark, tables, "doc_batches")
     root = work_dir(spark, "index")
-    base.write(root)
-    stored = ix.TextIndex.load(spark, root)
-    diff = ingest.snapshot_diff(docs, read_table(spark, tables, "doc_batches"))
-    changed = diff.where(F.col("status") != "unchanged").select("id")
-    new_docs, _ = ingest.ingest_table(docs, read_table(spark, tables, "doc_batches"))
+    ix.TextIndex.from_documents(docs).write(root, derive_statistics=True)
+    changed = ingest.snapshot_diff(docs, batches).where(F.col("status") != "unchanged").select("id")
+    new_docs, _ = ingest.ingest_table(docs, batches)
     old_versions = docs.join(changed, "id", "left_semi")
     new_versions = new_docs.join(changed, "id", "left_semi")
-    updated = ix.update_postings(stored.postings, stored.vocabulary, stored.field_stats, old_versions, new_versions)
-    updated.write(root)
-    return ix.TextIndex.load(spark, root).postings.select(*ix.POSTING_COLUMNS)
+    return ix.update_index(root, old_versions, new_versions).postings.select(*ix.POSTING_COLUMNS)
 
 
 def more_like_this_job(spark, tables):
@@ -341,7 +339,7 @@ def more_like_this_job(spark, tables):
 def related_for_all_job(spark, tables):
     c = _collection(spark, tables)
     seeds = c.docs.select("core", F.col("id").alias("seed_id"))
-    return similar.similar_documents(c.index, seeds)
+    return similar.similar_documents(c.index.pinned(), seeds)
 
 
 def duplicate_subjects_job(spark, tables):
@@ -374,11 +372,11 @@ def spell_suggest_job(spark, tables):
 
 
 def did_you_mean_job(spark, tables):
-    return logs.did_you_mean(_collection(spark, tables).index, read_table(spark, tables, "search_log"))
+    return logs.did_you_mean(_collection(spark, tables).index.pinned(), read_table(spark, tables, "search_log"))
 
 
 def fuzzy_widening_job(spark, tables):
-    return logs.fuzzy_widening(_collection(spark, tables).index, read_table(spark, tables, "search_log"),
+    return logs.fuzzy_widening(_collection(spark, tables).index.pinned(), read_table(spark, tables, "search_log"),
                                read_table(spark, tables, "stop_terms"))
 
 
@@ -454,5 +452,5 @@ def stream_standing_queries_job(spark, tables):
 
 def replay_search_log_job(spark, tables):
     c = _collection(spark, tables)
-    return logs.replay_search_log(c.index, c.docs, read_table(spark, tables, "search_log"),
+    return logs.replay_search_log(c.index.pinned(), c.docs, read_table(spark, tables, "search_log"),
                                   read_table(spark, tables, "stop_terms"))

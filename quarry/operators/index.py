@@ -57,6 +57,20 @@ def field_stats_from_tokens(ftoks: DataFrame) -> DataFrame:
             .select("core", "field", "n_docs", "avgdl", "total_dl"))
 
 
+def field_stats_from_postings(postings: DataFrame) -> DataFrame:
+    """Field statistics from postings of string fields.
+
+    Each document with tokens has exactly one posting holding position 0
+    (its first token), so those rows count documents and carry their length
+    without regrouping postings by document.
+    """
+    firsts = postings.where(F.array_contains("positions", 0)).select("core", "field", "dl")
+    return (firsts.groupBy("core", "field")
+            .agg(F.count(F.lit(1)).alias("n_docs"), F.sum("dl").alias("total_dl"))
+            .withColumn("avgdl", F.col("total_dl") / F.col("n_docs"))
+            .select("core", "field", "n_docs", "avgdl", "total_dl"))
+
+
 def field_stats(docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     return field_stats_from_tokens(field_tokens(docs, fields))
 
@@ -76,25 +90,55 @@ class TextIndex:
         postings = postings_from_tokens(ftoks)
         return cls(postings, term_stats(postings), field_stats_from_tokens(ftoks), tuple(fields))
 
+    def pinned(self) -> "TextIndex":
+        """The same index materialized once, for jobs that read it in several plans.
+
+        A batch job over a whole log joins postings, vocabulary and statistics
+        in many branches; pinning tokenizes the documents once instead of once
+        per branch.
+        """
+        from quarry.session import pin
+        return TextIndex(pin(self.postings), pin(self.vocabulary), pin(self.field_stats), self.fields)
+
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "TextIndex":
-        """The latest committed index under ``root``."""
-        version = snapshots.current(spark, root)
-        if version is None:
+        """The latest committed index under ``root``.
+
+        A full version holds all postings; each later update version holds
+        only the postings of changed documents and the ids whose old postings
+        they replace, plus complete vocabulary and field statistics.  Updates
+        are applied in commit order on top of the last full version.
+        """
+        versions = snapshots.committed(spark, root)
+        if not versions:
             raise FileNotFoundError(f"no committed index under {root}")
-        return cls(spark.read.parquet(f"{version}/postings"),
-                   spark.read.parquet(f"{version}/vocabulary"),
-                   spark.read.parquet(f"{version}/field_stats"))
-
-    def write(self, root: str) -> str:
-        """Write all three tables into a new version folder, then commit it."""
+        full = max(i for i, v in enumerate(versions) if v.rsplit("/", 1)[1].startswith("index-"))
+        postings = spark.read.parquet(f"{versions[full]}/postings").select(*POSTING_COLUMNS)
+        for upd in versions[full + 1:]:
+            removed = spark.read.parquet(f"{upd}/removed")
+            added = spark.read.parquet(f"{upd}/postings").select(*POSTING_COLUMNS)
+            postings = postings.join(removed, "id", "left_anti").unionByName(added)
+        latest = versions[-1]
+        return cls(postings, spark.read.parquet(f"{latest}/vocabulary"), spark.read.parquet(f"{latest}/field_stats"))
+
+    def write(self, root: str, derive_statistics: bool = False) -> str:
+        """Write all three tables into a new version folder, then commit it.
+
+        With ``derive_statistics`` only the postings are computed from the
+        documents (one tokenizing pass); vocabulary and field statistics are
+        then aggregated from the stored postings.
+        """
         spark = self.postings.sparkSession
         version = snapshots.new_version_dir(root, "index")
         (self.postings.repartition("core", "field").sortWithinPartitions("core", "field", "term")
          .write.partitionBy("core", "field").parquet(f"{version}/postings"))
-        (self.vocabulary.repartition("core", "field").sortWithinPartitions("core", "field", "term")
+        vocabulary, fstats = self.vocabulary, self.field_stats
+        if derive_statistics:
+            stored = spark.read.parquet(f"{version}/postings")
+            vocabulary, fstats = term_stats(stored), field_stats_from_postings(stored)
+        (vocabulary.repartition("core", "field").sortWithinPartitions("core", "field", "term")
          .write.partitionBy("core", "field").parquet(f"{version}/vocabulary"))
-        self.field_stats.coalesce(1).write.parquet(f"{version}/field_stats")
+        fstats.coalesce(1).write.parquet(f"{version}/field_stats")
         snapshots.commit(spark, root, version)
         return version
 
@@ -117,11 +161,42 @@ def build_index(docs: DataFrame, root: str, fields: Sequence[str] = TEXT_FIELDS)
 
     The summary is computed from the stored tables, so it also checks them.
     """
-    TextIndex.from_documents(docs, fields).write(root)
+    TextIndex.from_documents(docs, fields).write(root, derive_statistics=True)
     stored = TextIndex.load(docs.sparkSession, root)
     return index_summary(docs, stored)
 
 
+def write_update(root: str, removed_ids: DataFrame, added_postings: DataFrame, vocabulary: DataFrame,
+                 fstats: DataFrame) -> str:
+    """Commit an update version: only changed documents' postings are written."""
+    spark = added_postings.sparkSession
+    version = snapshots.new_version_dir(root, "update")
+    removed_ids.select("id").distinct().write.parquet(f"{version}/removed")
+    (added_postings.repartition("core", "field").sortWithinPartitions("core", "field", "term")
+     .write.partitionBy("core", "field").parquet(f"{version}/postings"))
+    (vocabulary.repartition("core", "field").sortWithinPartitions("core", "field", "term")
+     .write.partitionBy("core", "field").parquet(f"{version}/vocabulary"))
+    fstats.coalesce(1).write.parquet(f"{version}/field_stats")
+    snapshots.commit(spark, root, version)
+    return version
+
+
+def update_index(root: str, old_docs: DataFrame, new_docs: DataFrame,
+                 fields: Sequence[str] = TEXT_FIELDS) -> TextIndex:
+    """Apply changed documents to the committed index under ``root`` and commit the update.
+
+    ``old_docs``: previous versions of changed or removed documents;
+    ``new_docs``: their new versions.  Unchanged documents' postings are not
+    rewritten.
+    """
+    spark = new_docs.sparkSession
+    current = TextIndex.load(spark, root)
+    updated = update_postings(current.postings, current.vocabulary, current.field_stats, old_docs, new_docs, fields)
+    changed_ids = old_docs.select("id").unionByName(new_docs.select("id")).distinct()
+    write_update(root, changed_ids, build_postings(new_docs, fields), updated.vocabulary, updated.field_stats)
+    return TextIndex.load(spark, root)
+
+
 def update_postings(postings: DataFrame, vocabulary: DataFrame, fstats: DataFrame,
                     old_docs: DataFrame, new_docs: DataFrame,
                     fields: Sequence[str] = TEXT_FIELDS) -> TextIndex:

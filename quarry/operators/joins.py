@@ -1,0 +1,23 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salt_of: str, salts: int = 16,
+                how: str = "inner") -> DataFrame:
+    """Equi-join where each key's ``big`` rows are spread over ``salts`` tasks.
+
+    ``big`` rows get a salt from a hash of column ``salt_of``; ``small`` rows
+    are repeated once per salt.  The result equals ``big.join(small, keys)``,
+    but a key holding a third of ``big`` no longer lands in one task.
+    """
+    if salts <= 1:
+        return big.join(small, list(keys), how)
+    b = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_of)), F.lit(salts)))
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return b.join(s, list(keys) + ["_salt"], how).drop("_salt")

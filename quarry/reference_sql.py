@@ -339,6 +339,149 @@ SELECT id, core, title, subject, category, price, weight, views, in_stock, publi
 
 INGEST_TABLE_SQL = UPSERT_SQL.replace("WHERE batch_id = 1 AND id IS NOT NULL", "WHERE id IS NOT NULL")
 
+# Feed rows whose document is a JSON object, with the id of accepted rows.
+FEED_CTE = r"""
+feed AS (SELECT *, coalesce(try(json_type(doc)) = 'OBJECT', false) AS obj FROM doc_feed),
+objs AS (SELECT * FROM feed WHERE obj),
+accepted AS (
+    SELECT DISTINCT seq, core, received_at, doc, json_extract_string(doc, '$.id') AS id FROM objs
+    WHERE json_type(doc, '$.id') = 'VARCHAR' AND json_extract_string(doc, '$.id') <> ''
+)
+"""
+
+LATEST_VERSIONS_SQL = "WITH " + FEED_CTE + r"""
+SELECT id, arg_max(core, seq) AS core, max(seq) AS seq, arg_max(received_at, seq) AS received_at,
+       CAST(count(DISTINCT seq) AS BIGINT) AS versions
+FROM accepted GROUP BY id
+"""
+
+_WRONG_TYPE = r"""(
+    coalesce(json_type(doc, '$.title') NOT IN ('VARCHAR', 'NULL'), false)
+    OR coalesce(json_type(doc, '$.subject') NOT IN ('VARCHAR', 'NULL'), false)
+    OR coalesce(json_type(doc, '$.category') NOT IN ('VARCHAR', 'NULL'), false)
+    OR coalesce(json_type(doc, '$.price') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)
+    OR coalesce(json_type(doc, '$.weight') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)
+    OR coalesce(json_type(doc, '$.views') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
+    OR coalesce(json_type(doc, '$.in_stock') NOT IN ('BOOLEAN', 'NULL'), false)
+    OR coalesce(json_type(doc, '$.published') NOT IN ('VARCHAR', 'NULL')
+                OR (json_type(doc, '$.published') = 'VARCHAR'
+                    AND try_cast(json_extract_string(doc, '$.published') AS TIMESTAMPTZ) IS NULL), false)
+    OR coalesce(json_type(doc, '$.updated_at') NOT IN ('VARCHAR', 'NULL')
+                OR (json_type(doc, '$.updated_at') = 'VARCHAR'
+                    AND try_cast(json_extract_string(doc, '$.updated_at') AS TIMESTAMPTZ) IS NULL), false)
+    OR coalesce(json_type(doc, '$.tags') NOT IN ('ARRAY', 'NULL')
+                OR (json_type(doc, '$.tags') = 'ARRAY'
+                    AND len(list_filter(json_extract(doc, '$.tags[*]'), lambda x: json_type(x) NOT IN ('VARCHAR', 'NULL'))) > 0), false)
+)"""
+
+FEED_VALIDATION_REPORT_SQL = "WITH " + FEED_CTE + r""",
+oflags AS (
+    SELECT DISTINCT seq,
+           coalesce(json_type(doc, '$.id') = 'VARCHAR' AND json_extract_string(doc, '$.id') <> '', false) AS has_id,
+           """ + _WRONG_TYPE + r""" AS wrong,
+           len(list_filter(json_keys(doc), lambda k: k NOT IN
+               ('id', 'core', 'title', 'subject', 'category', 'price', 'weight', 'views', 'in_stock',
+                'published', 'tags', 'updated_at'))) > 0 AS unknown
+    FROM objs
+),
+flags AS (
+    SELECT f.seq, f.core, f.obj, coalesce(o.has_id, false) AS has_id, coalesce(o.wrong, false) AS wrong,
+           coalesce(o.unknown, false) AS unknown,
+           coalesce(min(f.received_at) OVER (ORDER BY f.seq RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+               < f.received_at - INTERVAL 1 HOUR, false) AS late
+    FROM feed f LEFT JOIN oflags o USING (seq)
+)
+SELECT core, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT seq) AS BIGINT) AS distinct_seq,
+       CAST(count(DISTINCT seq) FILTER (WHERE NOT obj) AS BIGINT) AS malformed,
+       CAST(count(DISTINCT seq) FILTER (WHERE obj AND NOT has_id) AS BIGINT) AS missing_id,
+       CAST(count(DISTINCT seq) FILTER (WHERE wrong) AS BIGINT) AS wrong_type,
+       CAST(count(DISTINCT seq) FILTER (WHERE unknown) AS BIGINT) AS unknown_keys,
+       CAST(count(DISTINCT seq) FILTER (WHERE late) AS BIGINT) AS late
+FROM flags GROUP BY core
+"""
+
+FEED_SCHEMA_DRIFT_SQL = "WITH " + FEED_CTE + r""",
+o AS (SELECT DISTINCT seq, core, doc FROM objs),
+kv AS (SELECT seq, core, key, json_type(json_extract(doc, '$."' || key || '"')) AS jt
+       FROM (SELECT seq, core, doc, unnest(json_keys(doc)) AS key FROM o)),
+typed AS (SELECT seq, core, key, CASE WHEN jt = 'VARCHAR' THEN 'string' WHEN jt = 'BOOLEAN' THEN 'boolean'
+                                    WHEN jt = 'NULL' THEN 'null' WHEN jt = 'ARRAY' THEN 'array'
+                                    WHEN jt = 'OBJECT' THEN 'object' ELSE 'number' END AS t FROM kv),
+agg AS (SELECT core, key, CAST(count(DISTINCT seq) AS BIGINT) AS rows, list_sort(list(DISTINCT t)) AS types
+        FROM typed GROUP BY core, key)
+SELECT a.core, a.key, a.rows, a.types,
+       EXISTS (SELECT 1 FROM field_decls d WHERE d.core = a.core AND d.name = a.key) AS declared
+FROM agg a
+"""
+
+INGEST_JSON_SQL = "WITH " + FEED_CTE + r""",
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM accepted) WHERE rn = 1),
+typed AS (
+    SELECT id, core,
+        CASE WHEN json_type(doc, '$.title') = 'VARCHAR' THEN json_extract_string(doc, '$.title') END AS title,
+        CASE WHEN json_type(doc, '$.subject') = 'VARCHAR' THEN json_extract_string(doc, '$.subject') END AS subject,
+        CASE WHEN json_type(doc, '$.category') = 'VARCHAR' THEN json_extract_string(doc, '$.category') END AS category,
+        CASE WHEN json_type(doc, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(doc, '$.price') AS DOUBLE) END AS price,
+        CASE WHEN json_type(doc, '$.weight') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             THEN CAST(CAST(json_extract(doc, '$.weight') AS DOUBLE) AS FLOAT) END AS weight,
+        CASE WHEN json_type(doc, '$.views') IN ('BIGINT', 'UBIGINT')
+             THEN try_cast(json_extract_string(doc, '$.views') AS BIGINT) END AS views,
+        CASE WHEN json_type(doc, '$.in_stock') = 'BOOLEAN' THEN CAST(json_extract(doc, '$.in_stock') AS BOOLEAN) END AS in_stock,
+        CASE WHEN json_type(doc, '$.published') = 'VARCHAR'
+             THEN try_cast(json_extract_string(doc, '$.published') AS TIMESTAMPTZ) END AS published,
+        CASE WHEN json_type(doc, '$.tags') = 'ARRAY' THEN CAST(json_extract(doc, '$.tags') AS VARCHAR[]) END AS tags,
+        CASE WHEN json_type(doc, '$.updated_at') = 'VARCHAR'
+             THEN try_cast(json_extract_string(doc, '$.updated_at') AS TIMESTAMPTZ) END AS updated_at
+    FROM win
+)
+SELECT id, core, title, subject, category, price, weight, views, in_stock, published, tags, updated_at
+FROM core_docs WHERE id NOT IN (SELECT id FROM typed)
+UNION ALL SELECT * FROM typed
+"""
+
+SNAPSHOT_DIFF_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM doc_batches WHERE id IS NOT NULL),
+top AS (SELECT id, max(seq) AS seq FROM b GROUP BY id),
+at_top AS (SELECT b.* FROM b JOIN top USING (id, seq)),
+ok AS (SELECT id FROM at_top GROUP BY id HAVING count(*) = 1),
+w AS (SELECT a.* FROM at_top a JOIN ok USING (id))
+SELECT w.id,
+       CASE WHEN d.id IS NULL THEN 'added'
+            WHEN len(ch) = 0 THEN 'unchanged' ELSE 'replaced' END AS status,
+       CASE WHEN d.id IS NULL THEN []::VARCHAR[] ELSE ch END AS changed
+FROM (
+    SELECT w.*, d.id AS did, list_filter([
+        CASE WHEN w.category IS DISTINCT FROM d.category THEN 'category' END,
+        CASE WHEN w.core IS DISTINCT FROM d.core THEN 'core' END,
+        CASE WHEN w.id IS DISTINCT FROM d.id THEN 'id' END,
+        CASE WHEN w.in_stock IS DISTINCT FROM d.in_stock THEN 'in_stock' END,
+        CASE WHEN w.price IS DISTINCT FROM d.price THEN 'price' END,
+        CASE WHEN w.published IS DISTINCT FROM d.published THEN 'published' END,
+        CASE WHEN w.subject IS DISTINCT FROM d.subject THEN 'subject' END,
+        CASE WHEN w.tags IS DISTINCT FROM d.tags THEN 'tags' END,
+        CASE WHEN w.title IS DISTINCT FROM d.title THEN 'title' END,
+        CASE WHEN w.updated_at IS DISTINCT FROM d.updated_at THEN 'updated_at' END,
+        CASE WHEN w.views IS DISTINCT FROM d.views THEN 'views' END,
+        CASE WHEN w.weight IS DISTINCT FROM d.weight THEN 'weight' END], lambda x: x IS NOT NULL) AS ch
+    FROM w LEFT JOIN core_docs d USING (id)
+) w LEFT JOIN core_docs d ON d.id = w.id
+"""
+
+PROJECT_SHAPE_SQL = r"""
+SELECT id, CAST(views AS DOUBLE) AS views,
+       CASE WHEN in_stock THEN 'true' WHEN NOT in_stock THEN 'false' END AS in_stock,
+       strftime(published AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS published,
+       CAST(NULL AS DOUBLE) AS missing
+FROM core_docs
+"""
+
+CONFORM_TYPES_SQL = r"""
+SELECT id, title, subject, category, price, CAST(weight AS DOUBLE) AS weight, views, in_stock, published,
+       to_json(tags)::VARCHAR AS tags, updated_at
+FROM core_docs WHERE core = 'assets'
+"""
+
 QUERIES: dict[str, str] = {
     "analyze": ANALYZE_SQL,
     "build_postings": BUILD_POSTINGS_SQL,
@@ -380,4 +523,11 @@ QUERIES: dict[str, str] = {
     "highlight": HIGHLIGHT_SQL,
     "upsert": UPSERT_SQL,
     "ingest_table": INGEST_TABLE_SQL,
+    "latest_versions": LATEST_VERSIONS_SQL,
+    "feed_validation_report": FEED_VALIDATION_REPORT_SQL,
+    "feed_schema_drift": FEED_SCHEMA_DRIFT_SQL,
+    "ingest_json": INGEST_JSON_SQL,
+    "snapshot_diff": SNAPSHOT_DIFF_SQL,
+    "project_shape": PROJECT_SHAPE_SQL,
+    "conform_types": CONFORM_TYPES_SQL,
 }

@@ -163,3 +163,28 @@ def test_stream_restart_equals_batch(spark, small_tables):
     ts = sorted(map(tuple, live.live_term_stats(base, root).collect()))
     assert ts == sorted(map(tuple, TextIndex.from_documents(want).vocabulary.select(
         "core", "field", "term", "df", "total_tf").collect()))
+
+
+def test_incremental_index_update_equals_rebuild(spark, small_tables):
+    from quarry.operators.index import POSTING_COLUMNS, TextIndex, update_index
+    docs = open_collection(spark, small_tables)
+    batches = read_table(spark, small_tables, "doc_batches")
+    root = tempfile.mkdtemp(prefix="index-")
+    TextIndex.from_documents(docs).write(root, derive_statistics=True)
+    changed = ingest.snapshot_diff(docs, batches).where(F.col("status") != "unchanged").select("id")
+    new_docs, _ = ingest.ingest_table(docs, batches)
+    idx = update_index(root, docs.join(changed, "id", "left_semi"), new_docs.join(changed, "id", "left_semi"))
+    rebuilt = TextIndex.from_documents(new_docs)
+
+    def rows(df, cols):
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+    assert rows(idx.postings, POSTING_COLUMNS) == rows(rebuilt.postings, POSTING_COLUMNS)
+    vcols = ["core", "field", "term", "df", "total_tf"]
+    assert rows(idx.vocabulary, vcols) == rows(rebuilt.vocabulary, vcols)
+    fcols = ["core", "field", "n_docs", "total_dl"]
+    assert rows(idx.field_stats, fcols) == rows(rebuilt.field_stats, fcols)
+    # The update version holds only the changed documents' postings.
+    versions = snapshots.committed(spark, root)
+    assert len(versions) == 2
+    written = spark.read.parquet(f"{versions[1]}/postings").select("id").distinct().count()
+    assert written <= changed.count()
