@@ -83,12 +83,15 @@ class TextIndex:
     vocabulary: DataFrame
     field_stats: DataFrame
     fields: tuple[str, ...] = TEXT_FIELDS
+    # True when every field is a plain string, so each document's first token is at position 0.
+    string_fields: bool = True
 
     @classmethod
     def from_documents(cls, docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> "TextIndex":
         ftoks = field_tokens(docs, fields)
         postings = postings_from_tokens(ftoks)
-        return cls(postings, term_stats(postings), field_stats_from_tokens(ftoks), tuple(fields))
+        plain = all(docs.schema[f].dataType.typeName() == "string" for f in fields)
+        return cls(postings, term_stats(postings), field_stats_from_tokens(ftoks), tuple(fields), plain)
 
     def pinned(self) -> "TextIndex":
         """The same index materialized once, for jobs that read it in several plans.
@@ -98,7 +101,11 @@ class TextIndex:
         per branch.
         """
         from quarry.session import pin
-        return TextIndex(pin(self.postings), pin(self.vocabulary), pin(self.field_stats), self.fields)
+        postings = pin(self.postings)
+        if self.string_fields:
+            return TextIndex(postings, pin(term_stats(postings)), pin(field_stats_from_postings(postings)),
+                             self.fields, True)
+        return TextIndex(postings, pin(self.vocabulary), pin(self.field_stats), self.fields, False)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "TextIndex":
@@ -133,7 +140,7 @@ class TextIndex:
         (self.postings.repartition("core", "field").sortWithinPartitions("core", "field", "term")
          .write.partitionBy("core", "field").parquet(f"{version}/postings"))
         vocabulary, fstats = self.vocabulary, self.field_stats
-        if derive_statistics:
+        if derive_statistics and self.string_fields:
             stored = spark.read.parquet(f"{version}/postings")
             vocabulary, fstats = term_stats(stored), field_stats_from_postings(stored)
         (vocabulary.repartition("core", "field").sortWithinPartitions("core", "field", "term")

@@ -65,14 +65,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Materialize a frame to reliable storage and cut its lineage.
+    """Materialize a frame as a Parquet table in the checkpoint folder and read it back.
 
-    Used where later steps must see exactly the same rows and partitioning
-    (for example numbering rows) and where recomputation after an executor
-    loss must not change results.
+    Used where later steps must see exactly the same rows (for example when
+    numbering rows), where one result feeds several plans, and where
+    recomputation after an executor loss must not change results.  The
+    written table cuts the lineage; reading it back is columnar, so later
+    steps read only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def session_time_zone(spark: SparkSession) -> str:
