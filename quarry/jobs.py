@@ -200,6 +200,8 @@ def search_highlight_job(spark, tables):
 def search_boosted_job(spark, tables):
     res = srch.search_boosted(_collection(spark, tables), CORE, WORDS, [("title", 2.0), ("subject", 1.0)], 0.0,
                               F.col("price") >= 10, None, more_like_this=True)
+    # The similar-document lists of the returned ids are delivered as a table.
+    res.similar.write.parquet(work_dir(spark, "boosted-similar"))
     return res.rows
 
 
@@ -372,11 +374,11 @@ def spell_suggest_job(spark, tables):
 
 
 def did_you_mean_job(spark, tables):
-    return logs.did_you_mean(_collection(spark, tables).index.pinned(), read_table(spark, tables, "search_log"))
+    return logs.did_you_mean(_collection(spark, tables).index, read_table(spark, tables, "search_log"))
 
 
 def fuzzy_widening_job(spark, tables):
-    return logs.fuzzy_widening(_collection(spark, tables).index.pinned(), read_table(spark, tables, "search_log"),
+    return logs.fuzzy_widening(_collection(spark, tables).index, read_table(spark, tables, "search_log"),
                                read_table(spark, tables, "stop_terms"))
 
 
@@ -452,5 +454,5 @@ def stream_standing_queries_job(spark, tables):
 
 def replay_search_log_job(spark, tables):
     c = _collection(spark, tables)
-    return logs.replay_search_log(c.index.pinned(), c.docs, read_table(spark, tables, "search_log"),
+    return logs.replay_search_log(c.index, c.docs, read_table(spark, tables, "search_log"),
                                   read_table(spark, tables, "stop_terms"))

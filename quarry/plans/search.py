@@ -143,7 +143,7 @@ def fuzzy_terms(index: TextIndex, stop_terms: DataFrame | None, core: str, field
         return spark.createDataFrame([], "term string, distance int, df bigint, rank int")
     vocab = index.vocabulary.where((F.col("core") == core) & (F.col("field") == field))
     if prefix_len > 0:
-        vocab = vocab.where(F.col("term").startswith(w[:prefix_len]))
+        vocab = vocab.where(F.substr("term", F.lit(1), F.lit(prefix_len)) == F.lit(w[:prefix_len]))
     bound = 2 * max_edits if transpositions else max_edits
     cand = (vocab.where(F.levenshtein(F.col("term"), F.lit(w), bound) >= 0)
             .withColumn("distance", edit_distance(F.lit(w), F.col("term"), transpositions))

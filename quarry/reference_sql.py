@@ -482,6 +482,46 @@ SELECT id, title, subject, category, price, CAST(weight AS DOUBLE) AS weight, vi
 FROM core_docs WHERE core = 'assets'
 """
 
+MIN_SHOULD_MATCH_SQL = "WITH " + TOKENS_CTE + r""",
+q AS (SELECT unnest(['treboba', 'mebosi', 'zionain', 'tutrizai']) AS term),
+scored AS (
+    SELECT p.id, p.term,
+           ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) * p.tf * 2.2
+             / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl)) AS score
+    FROM postings p JOIN q USING (term)
+    JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets' AND p.field = 'subject'
+)
+SELECT id, sum(score) AS score, CAST(count(DISTINCT term) AS INTEGER) AS matched
+FROM scored GROUP BY id HAVING count(DISTINCT term) >= 3
+"""
+
+BOOL_QUERY_SQL = "WITH " + TOKENS_CTE + r""",
+bm AS (
+    SELECT p.field, p.term, p.id, p.tf, p.positions,
+           ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) AS idf, p.dl, s.avgdl
+    FROM postings p JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets'
+),
+must AS (SELECT id, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS score
+         FROM bm WHERE field = 'subject' AND term = 'treboba'),
+should_title AS (SELECT id, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS score
+                 FROM bm WHERE field = 'title' AND term = 'mebosi'),
+ph AS (
+    SELECT a.id, a.dl, a.avgdl, a.idf + b.idf AS idf,
+           len(list_intersect(a.positions, list_transform(b.positions, lambda x: x - 1))) AS tf
+    FROM bm a JOIN bm b ON a.id = b.id AND a.field = b.field
+    WHERE a.field = 'subject' AND a.term = 'treboba' AND b.term = 'mebosi'
+),
+should_phrase AS (SELECT id, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS score FROM ph WHERE tf > 0),
+excluded AS (SELECT id FROM core_docs WHERE core = 'assets' AND price IS NOT NULL AND price <= 5)
+SELECT m.id,
+       m.score + coalesce(t.score, 0) + coalesce(f.score, 0) AS score,
+       CAST(1 + (t.id IS NOT NULL)::INT + (f.id IS NOT NULL)::INT AS INTEGER) AS matched
+FROM must m LEFT JOIN should_title t USING (id) LEFT JOIN should_phrase f USING (id)
+WHERE m.id NOT IN (SELECT id FROM excluded)
+"""
+
 QUERIES: dict[str, str] = {
     "analyze": ANALYZE_SQL,
     "build_postings": BUILD_POSTINGS_SQL,
@@ -530,4 +570,6 @@ QUERIES: dict[str, str] = {
     "snapshot_diff": SNAPSHOT_DIFF_SQL,
     "project_shape": PROJECT_SHAPE_SQL,
     "conform_types": CONFORM_TYPES_SQL,
+    "min_should_match": MIN_SHOULD_MATCH_SQL,
+    "bool_query": BOOL_QUERY_SQL,
 }

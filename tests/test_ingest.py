@@ -188,3 +188,52 @@ def test_incremental_index_update_equals_rebuild(spark, small_tables):
     assert len(versions) == 2
     written = spark.read.parquet(f"{versions[1]}/postings").select("id").distinct().count()
     assert written <= changed.count()
+
+
+def test_stored_index_equals_derived(spark, small_tables):
+    from quarry.operators.index import POSTING_COLUMNS, TextIndex
+    docs = open_collection(spark, small_tables)
+    root = tempfile.mkdtemp(prefix="index-")
+    derived = TextIndex.from_documents(docs)
+    derived.write(root, derive_statistics=True)
+    stored = TextIndex.load(spark, root)
+
+    def rows(df, cols):
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+    assert rows(stored.postings, POSTING_COLUMNS) == rows(derived.postings, POSTING_COLUMNS)
+    assert rows(stored.vocabulary, ["core", "field", "term", "df", "total_tf"]) == \
+        rows(derived.vocabulary, ["core", "field", "term", "df", "total_tf"])
+    assert rows(stored.field_stats, ["core", "field", "n_docs", "total_dl"]) == \
+        rows(derived.field_stats, ["core", "field", "n_docs", "total_dl"])
+
+
+def test_standing_queries_equal_brute_force(spark, small_tables):
+    from quarry.functions.text import tokenize
+    from quarry.operators.index import TextIndex
+    work = tempfile.mkdtemp(prefix="standing-")
+    feed_df = read_table(spark, small_tables, "doc_feed")
+    log = read_table(spark, small_tables, "search_log")
+    base = open_collection(spark, small_tables)
+    queries = live.saved_queries(log, TextIndex.from_documents(base).vocabulary)
+    src = os.path.join(work, "feed")
+    rows = sorted(feed_df.collect(), key=lambda r: r["seq"])
+    for i in range(3):
+        spark.createDataFrame(rows[i::3], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part-{i}"))
+    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    root = os.path.join(work, "out")
+    live.run_feed_stream(stream, os.path.join(work, "ckpt"),
+                         lambda df, bid: live.standing_queries_batch(queries, root, df, bid))
+    got = {r["request_id"]: (r["core"], r["docs"], r["versions"], r["last_seq"])
+           for r in live.standing_query_counts(spark, root).collect()}
+    accepted = {r["seq"]: r for r in ingest.parse_feed(feed_df).where("accepted").collect()}
+    want = {}
+    for q in log.where("service = 'query'").dropDuplicates(["request_id"]).collect():
+        toks = set(tokenize(q["query_text"]))
+        if not toks:
+            continue
+        hits = [a for a in accepted.values()
+                if a["core"] == q["core"] and toks <= set(tokenize(a["subject"]))]
+        if hits:
+            want[q["request_id"]] = (q["core"], len({a["id"] for a in hits}), len(hits), max(a["seq"] for a in hits))
+    assert got == want
