@@ -16,17 +16,17 @@ def field_tokens(docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS, id_col: s
     """One row per (document, field) having tokens: ``keys..., id, field, toks, dl``.
 
     ``toks`` is the ordered array of ``struct(pos, term)``; ``dl`` its length.
-    All fields of a row are tokenized in the same task, without a shuffle.
+    Each field is its own branch of a union, so a query on one field reads
+    and tokenizes only that column.
     """
     schema = docs.schema
-    per_field = F.array(*[
-        F.struct(F.lit(f).alias("field"), token_structs(F.col(f), schema[f].dataType).alias("toks"))
-        for f in fields
-    ])
-    out = (docs.select(*keys, id_col, F.inline(per_field))
-           .where(F.size("toks") > 0)
-           .withColumn("dl", F.size("toks").cast("bigint")))
-    return out
+    out = None
+    for f in fields:
+        branch = (docs.select(*keys, id_col, F.lit(f).alias("field"),
+                              token_structs(F.col(f), schema[f].dataType).alias("toks"))
+                  .where(F.size("toks") > 0))
+        out = branch if out is None else out.unionByName(branch)
+    return out.withColumn("dl", F.size("toks").cast("bigint"))
 
 
 def analyze(docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS, id_col: str = "id",
