@@ -522,6 +522,54 @@ FROM must m LEFT JOIN should_title t USING (id) LEFT JOIN should_phrase f USING
 WHERE m.id NOT IN (SELECT id FROM excluded)
 """
 
+PHRASE_BOOST_SQL = "WITH " + TOKENS_CTE + "," + BM25_CTE + r""",
+bm AS (
+    SELECT p.field, p.term, p.id, p.positions, p.dl, s.avgdl, ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) AS idf
+    FROM postings p JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets' AND p.term IN ('treboba', 'zionain')
+),
+ph AS (
+    SELECT a.field, a.id, a.dl, a.avgdl, a.idf + b.idf AS idf,
+           len(list_intersect(a.positions, list_transform(b.positions, lambda x: x - 1))) AS tf
+    FROM bm a JOIN bm b ON a.id = b.id AND a.field = b.field
+    WHERE a.term = 'treboba' AND b.term = 'zionain'
+),
+ps AS (SELECT field, id, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS s FROM ph WHERE tf > 0),
+agg AS (
+    SELECT r.id, r.score
+           + 2.0 * coalesce((SELECT s FROM ps WHERE ps.field = 'title' AND ps.id = r.id), 0)
+           + 1.0 * coalesce((SELECT s FROM ps WHERE ps.field = 'subject' AND ps.id = r.id), 0) AS score
+    FROM rel r
+)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score FROM agg
+"""
+
+QUERY_EXPANSION_SQL = "WITH " + TOKENS_CTE + r""",
+scope AS (
+    SELECT p.*, ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) AS idf, s.avgdl
+    FROM postings p JOIN vocab v USING (core, field, term) JOIN fstats s USING (core, field)
+    WHERE p.core = 'assets' AND p.field = 'subject'
+),
+first AS (SELECT id, sum(idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+          FROM scope WHERE term = 'zionain' GROUP BY id),
+top AS (SELECT id FROM first ORDER BY round(score, 6) DESC, id LIMIT 10),
+stops AS (SELECT DISTINCT lower(trim(term)) AS term FROM stop_terms),
+cand AS (
+    SELECT term, sum(tf * idf) AS tw FROM scope
+    WHERE id IN (SELECT id FROM top) AND term <> 'zionain' AND term NOT IN (SELECT term FROM stops)
+    GROUP BY term
+),
+added AS (SELECT term FROM cand ORDER BY tw DESC, term LIMIT 10),
+second AS (SELECT id, sum(idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+           FROM scope WHERE term IN (SELECT term FROM added) GROUP BY id),
+agg AS (
+    SELECT coalesce(f.id, s.id) AS id, coalesce(f.score, 0) + 0.5 * coalesce(s.score, 0) AS score
+    FROM first f FULL OUTER JOIN second s ON f.id = s.id
+)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS rank, id, score
+FROM agg WHERE score > 0
+"""
+
 QUERIES: dict[str, str] = {
     "analyze": ANALYZE_SQL,
     "build_postings": BUILD_POSTINGS_SQL,
@@ -572,4 +620,6 @@ QUERIES: dict[str, str] = {
     "conform_types": CONFORM_TYPES_SQL,
     "min_should_match": MIN_SHOULD_MATCH_SQL,
     "bool_query": BOOL_QUERY_SQL,
+    "phrase_boost": PHRASE_BOOST_SQL,
+    "query_expansion": QUERY_EXPANSION_SQL,
 }
