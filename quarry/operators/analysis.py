@@ -22,11 +22,13 @@ def field_tokens(docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS, id_col: s
     schema = docs.schema
     out = None
     for f in fields:
-        # The one-element inline makes the tokens a generator output, so the
-        # emptiness filter below cannot be pushed under it and tokenizing
-        # runs once per value.
-        one = F.array(F.struct(F.lit(f).alias("field"), token_structs(F.col(f), schema[f].dataType).alias("toks")))
-        branch = docs.select(*keys, id_col, F.inline(one)).where(F.size("toks") > 0)
+        # The field name stays a plain literal, so a filter on it removes the
+        # whole branch.  The one-element inline makes the tokens a generator
+        # output, so the emptiness filter cannot be pushed under it and
+        # tokenizing runs once per value.
+        one = F.array(F.struct(token_structs(F.col(f), schema[f].dataType).alias("toks")))
+        branch = (docs.select(*keys, id_col, F.lit(f).alias("field"), F.inline(one))
+                  .where(F.size("toks") > 0))
         out = branch if out is None else out.unionByName(branch)
     return out.withColumn("dl", F.size("toks").cast("bigint"))
 
