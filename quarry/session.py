@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +36,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting one up only when none is named.
+    """The shared folder for intermediate tables.
 
-    On a cluster the folder must be shared storage named by
-    ``spark.checkpoint.dir``; a machine-local folder is only made for local
-    sessions.
+    It is the one that ``spark.checkpoint.dir`` names; where nothing is named,
+    a folder in the session's warehouse, which all executors can reach too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if named:
-        sc.setCheckpointDir(named)
-        return sc.getCheckpointDir() or named
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running quarry jobs")
-    folder = tempfile.mkdtemp(prefix="quarry-ckpt-")
+    folder = named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
