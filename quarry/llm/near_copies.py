@@ -90,10 +90,15 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "_a", "_b").mapInArrow(keep, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have at least ``percent`` of their union in common."""
-    pairs = pin(pairs)
-    ids = pin(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def _linked(one: bytes, other: bytes, percent: int) -> bool:
+    """Whether two full sets have at least ``percent`` of their union in common."""
+    x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, set`` of the documents whose ``id`` is listed."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = WordHashes()
@@ -102,71 +107,103 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 i, texts = batch.slice(at, 2000).columns
                 yield pa.RecordBatch.from_arrays([i, pa.array([shingles(x, SHINGLE, seen).tobytes() for x in texts.to_pylist()], pa.binary())], ["id", "set"])
 
+    texts = texts_of(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), pin(ids.select("id").distinct()), ["id"])
+    return pin(texts.mapInArrow(whole, "id long, set binary").dropDuplicates(["id"]))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that are linked by their full sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            linked = [_linked(x.as_buffer(), y.as_buffer(), percent) for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    texts = texts_of(docs.select(F.col("doc_id").cast("long"), "text"), ids, ["doc_id"])
-    sets = pin(texts.mapInArrow(whole, "id long, set binary").dropDuplicates(["id"]))
+    pairs = pin(pairs)
+    sets = _full_sets(docs, pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))))
     sides = [sets.select(F.col("id").alias(c), F.col("set").alias(f"_{c}")) for c in "ab"]
     return pin(pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "_a", "_b").mapInArrow(compare, "a long, b long"))
 
 
-def _left_apart(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """Likely pairs ``a, b`` among sets that share a key but not a component.
+_TILE = ["key", "i", "j"]
+_MEMBER = [*_TILE, "own", "band", "id", "label", "registers"]
+
+
+def _likely_pairs(tile: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Places of two members of different components whose sketches allow a link, under the first band they share."""
+    _, i, j, _, band, *_ = tile[0]
+    own, ids, labels = (np.array([r[c] for r in tile]) for c in (3, 5, 6))
+    registers = np.frombuffer(b"".join(r[7] for r in tile), "<u2").reshape(-1, REGISTERS)
+    bands = registers.view("<u8")
+    for k in range(len(tile)):
+        other = np.flatnonzero((ids > ids[k]) & (labels != labels[k]) & ((own != own[k]) | (i == j)))
+        if len(other):
+            shared = (bands[other] == bands[k]) & (bands[k] > 0)
+            other = other[(shared.argmax(axis=1) == band) & _possible(registers[k], registers[other], percent)]
+            yield from ((k, x) for x in other.tolist())
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of each tile, from rows sorted by tile."""
+    tile: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if tile and row[:3] != tile[0][:3]:
+                yield tile
+                tile = []
+            tile.append(row)
+    if tile:
+        yield tile
+
+
+def _links_left(members: DataFrame, docs: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links ``a, b`` that join components whose sets share a key.
 
     ``members`` has ``key, band, id, label, registers`` and ``n``, the number of
     sets under the key.  Sets under a key are dealt into blocks of about
-    ``block``; each two blocks, and each block with itself, are one group.  A
-    pair counts only under the first band that it shares.
+    ``block``; each two blocks, and each block with itself, are one tile.  The
+    sketches first tell which members of a tile may have a link at all.  Only
+    these come again with their full sets and are compared within the tile.
+    Pairs never leave it, only links do, one for each two components.
     """
-    parts = F.ceil(F.col("n") / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), parts - 1), lambda o: F.struct(F.least(o, own).alias("i"), F.greatest(o, own).alias("j")))
-    dealt = members.withColumn("own", own).withColumn("tile", F.explode(tiles)).select("key", "tile.i", "tile.j", "own", "band", "id", "label", "registers")
-
-    def pairs(group: list[tuple]) -> Iterator[tuple[int, int]]:
-        _, i, j, _, band, *_ = group[0]
-        own, ids, labels = (np.array([r[c] for r in group]) for c in (3, 5, 6))
-        registers = np.frombuffer(b"".join(r[7] for r in group), "<u2").reshape(-1, REGISTERS)
-        bands = registers.view("<u8")
-        for k in range(len(group)):
-            other = np.flatnonzero((ids > ids[k]) & (labels != labels[k]) & ((own != own[k]) | (i == j)))
-            if len(other):
-                shared = (bands[other] == bands[k]) & (bands[k] > 0)
-                other = other[(shared.argmax(axis=1) == band) & _possible(registers[k], registers[other], percent)]
-                yield from ((int(ids[k]), int(x)) for x in ids[other])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def groups() -> Iterator[list[tuple]]:
-            group: list[tuple] = []
-            for batch in batches:
-                for row in zip(*(c.to_pylist() for c in batch.columns)):
-                    if group and row[:3] != group[0][:3]:
-                        yield group
-                        group = []
-                    group.append(row)
-            if group:
-                yield group
-
-        found: list[tuple[int, int]] = []
-        for group in groups():
-            found.extend(pairs(group))
-            if len(found) > 10_000:
-                yield pa.RecordBatch.from_pydict({"a": [x for x, _ in found], "b": [y for _, y in found]})
+        found: list[tuple] = []
+        for tile in _tiles(batches):
+            found += [tile[k] for k in sorted({k for pair in _likely_pairs(tile, percent) for k in pair})]
+            if len(found) > 5000:
+                yield pa.RecordBatch.from_pylist([dict(zip(_MEMBER, r)) for r in found], schema)
                 found = []
-        yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+        yield pa.RecordBatch.from_pylist([dict(zip(_MEMBER, r)) for r in found], schema)
 
-    keys = ["key", "i", "j"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles(batches):
+            root = {r[6]: r[6] for r in tile}
+            links = []
+            for k, x in _likely_pairs(tile, percent):
+                one, other = tile[k][6], tile[x][6]
+                while root[one] != one:
+                    one = root[one]
+                while root[other] != other:
+                    other = root[other]
+                if one != other and _linked(tile[k][8], tile[x][8], percent):
+                    root[other] = one
+                    links.append({"a": tile[k][5], "b": tile[x][5]})
+            if links:
+                yield pa.RecordBatch.from_pylist(links)
+
+    parts = F.ceil(F.col("n") / block).cast("int")
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
+    tiles = F.transform(F.sequence(F.lit(0), parts - 1), lambda o: F.struct(F.least(o, own).alias("i"), F.greatest(o, own).alias("j")))
+    dealt = members.withColumn("own", own).withColumn("tile", F.explode(tiles)).select("key", "tile.i", "tile.j", *_MEMBER[3:])
+    schema = pa.schema([("key", pa.int64()), *((c, pa.int32()) for c in ("i", "j", "own", "band")), ("id", pa.int64()), ("label", pa.int64()), ("registers", pa.binary())])
+    kinds = "key long, i int, j int, own int, band int, id long, label long, registers binary"
+    likely = pin(dealt.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(search, kinds))
+    full = likely.join(_full_sets(docs, likely), "id").select(*_MEMBER, "set")
+    return pin(full.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(compare, "a long, b long"))
 
 
-def near_copies(docs: DataFrame, percent: int = 85, block: int = 2000) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 85, block: int = 500) -> DataFrame:
     """Groups of texts linked by similar word runs.
 
     Words are runs of characters other than ``[\\x20\\x09-\\x0D]``, with A-Z
@@ -198,8 +235,7 @@ def near_copies(docs: DataFrame, percent: int = 85, block: int = 2000) -> DataFr
     label = F.coalesce("label", "id")
     members = shared.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", label)
     mixed = members.groupBy("key").agg(F.min("label").alias("_x"), F.max("label").alias("_y")).where("_x < _y").select("key")
-    apart = _left_apart(members.join(mixed, "key", "left_semi").join(sets.select("id", "registers"), "id"), percent, block)
-    more = _confirmed(apart, docs, percent)
+    more = _links_left(members.join(mixed, "key", "left_semi").join(sets.select("id", "registers"), "id"), docs, percent, block)
     final = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
 
     classes = sets.join(final, "id", "left").select("digest", F.coalesce("label", "id").alias("component_id"))

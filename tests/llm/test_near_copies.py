@@ -36,7 +36,7 @@ def _brute(texts, percent):
     return {(i, len(sets[i]), find(i), find(i) == i) for i in texts}
 
 
-@pytest.mark.parametrize("seed,block", [(1, 2000), (2, 7)])
+@pytest.mark.parametrize("seed,block", [(1, 500), (2, 7)])
 def test_groups_equal_all_pairs(spark, seed, block):
     rng = random.Random(seed)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
