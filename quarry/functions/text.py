@@ -57,6 +57,11 @@ def distinct_tokens(text: str | None) -> list[str]:
     return list(seen)
 
 
+def trimmed(col: Column) -> Column:
+    """The string without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def is_blank(col: Column) -> Column:
     """True for null, empty or white-space-only strings."""
-    return col.isNull() | (F.trim(col) == "")
+    return col.isNull() | ~col.rlike(r"(?U)\S")

@@ -61,6 +61,13 @@ def build_index_job(spark, tables):
     return ix.build_index(open_collection(spark, tables), work_dir(spark, "index"))
 
 
+def index_search_job(spark, tables):
+    """Build and store the index, then answer a search from what is stored."""
+    root = work_dir(spark, "index")
+    ix.TextIndex.from_documents(open_collection(spark, tables)).write(root, derive_statistics=True)
+    return _ranked(scoring.relevance(ix.TextIndex.load(spark, root), CORE, FIELD, WORDS))
+
+
 def collection_scan_job(spark, tables):
     return collection_scan(open_collection(spark, tables), CORE)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import token_structs
+from quarry.functions.text import token_structs, trimmed
 from quarry.sources.tables import TEXT_FIELDS
 
 
@@ -45,7 +45,7 @@ def stop_set(stop_terms: DataFrame, lang: str | None = "en") -> DataFrame:
     words = stop_terms
     if lang is not None:
         words = words.where(F.col("lang") == lang)
-    return words.select(F.lower(F.trim("term")).alias("term")).where(F.col("term") != "").distinct()
+    return words.select(F.lower(trimmed(F.col("term"))).alias("term")).where(F.col("term") != "").distinct()
 
 
 def remove_stopwords(tokens: DataFrame, stop_terms: DataFrame, lang: str | None = "en") -> DataFrame:

@@ -12,20 +12,23 @@ from quarry.operators.results import rank_within, top_n_per_group
 FACET_FIELDS = ("category", "tags")
 
 
-def value_counts(docs: DataFrame, keys: Sequence[str] = ("core",)) -> DataFrame:
-    """Documents per (keys, field, value) for category and for each distinct tag.
-
-    Nulls and null elements are skipped; values compare exactly.  Counting is
-    a partial-then-final aggregation, so a hot value is combined map-side.
-    """
+def facet_values(docs: DataFrame, keys: Sequence[str] = ("core",)) -> DataFrame:
+    """``keys..., field, value``: each document's category and distinct tags, without nulls; values compare exactly."""
     keys = list(keys)
     cat = (docs.where(F.col("category").isNotNull())
            .select(*keys, F.lit("category").alias("field"), F.col("category").alias("value")))
     tags = (docs.select(*keys, F.explode(F.array_distinct("tags")).alias("value"))
             .where(F.col("value").isNotNull())
             .select(*keys, F.lit("tags").alias("field"), "value"))
-    return (cat.unionByName(tags).groupBy(*keys, "field", "value")
-            .agg(F.count(F.lit(1)).alias("count")))
+    return cat.unionByName(tags)
+
+
+def value_counts(docs: DataFrame, keys: Sequence[str] = ("core",)) -> DataFrame:
+    """Documents per (keys, field, value) for category and for each distinct tag.
+
+    Counting is a partial-then-final aggregation, so a hot value is combined map-side.
+    """
+    return facet_values(docs, keys).groupBy(*keys, "field", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
 def facet_order() -> list[Column]:
@@ -55,16 +58,18 @@ def collection_facets(docs: DataFrame) -> DataFrame:
             .select("core", "field", "value", "count", F.col("rank").cast("int").alias("rank")))
 
 
-def approx_top_facets(docs: DataFrame, share: float = 0.0075) -> DataFrame:
-    """Frequent facet values per core: counts above ``share`` of the core's documents.
+def approx_top_facets(docs: DataFrame, share: float = 0.0075, most: int = 2000, tracked: int = 20_000) -> DataFrame:
+    """Frequent facet values per core: estimated counts above ``share`` of the core's documents.
 
-    Counting is exact (partial aggregation keeps memory per task bounded by
-    the distinct values it sees); the cut at 0.75% sits between the 1% that
-    must be reported and the 0.5% that must not.
+    One pass keeps a sketch of at most ``tracked`` values for each core and
+    field; an estimate is off by a small multiple of the values seen divided by
+    ``tracked``.  The cut at 0.75% sits between the 1% that must be reported
+    and the 0.5% that must not.
     """
     n = docs.groupBy("core").agg(F.count(F.lit(1)).alias("_n"))
-    counts = value_counts(docs, keys=("core",))
-    return (counts.join(F.broadcast(n), "core")
+    values = facet_values(docs)
+    top = values.groupBy("core", "field").agg(F.expr(f"approx_top_k(value, {most}, {tracked})").alias("_top"))
+    return (top.select("core", "field", F.inline("_top").alias("value", "count")).join(F.broadcast(n), "core")
             .where(F.col("count") >= F.col("_n") * F.lit(share))
             .select("core", "field", "value", F.col("count").cast("double").alias("count_est")))
 

@@ -75,6 +75,16 @@ def field_stats(docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFra
     return field_stats_from_tokens(field_tokens(docs, fields))
 
 
+def _write_sorted(table: DataFrame, path: str, *last: str) -> None:
+    """Write in order of core, field and term: a query reads only the parts whose ranges hold its terms.
+
+    Ranges end between any two rows, so many tasks share a large core or a
+    common term.
+    """
+    order = ("core", "field", "term", *last)
+    table.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+
+
 @dataclass
 class TextIndex:
     """Postings, vocabulary and field statistics of one collection."""
@@ -137,14 +147,12 @@ class TextIndex:
         """
         spark = self.postings.sparkSession
         version = snapshots.new_version_dir(root, "index")
-        (self.postings.repartition("core", "field").sortWithinPartitions("core", "field", "term")
-         .write.partitionBy("core", "field").parquet(f"{version}/postings"))
+        _write_sorted(self.postings, f"{version}/postings", "id")
         vocabulary, fstats = self.vocabulary, self.field_stats
         if derive_statistics and self.string_fields:
             stored = spark.read.parquet(f"{version}/postings")
             vocabulary, fstats = term_stats(stored), field_stats_from_postings(stored)
-        (vocabulary.repartition("core", "field").sortWithinPartitions("core", "field", "term")
-         .write.partitionBy("core", "field").parquet(f"{version}/vocabulary"))
+        _write_sorted(vocabulary, f"{version}/vocabulary")
         fstats.coalesce(1).write.parquet(f"{version}/field_stats")
         snapshots.commit(spark, root, version)
         return version
@@ -179,10 +187,8 @@ def write_update(root: str, removed_ids: DataFrame, added_postings: DataFrame, v
     spark = added_postings.sparkSession
     version = snapshots.new_version_dir(root, "update")
     removed_ids.select("id").distinct().write.parquet(f"{version}/removed")
-    (added_postings.repartition("core", "field").sortWithinPartitions("core", "field", "term")
-     .write.partitionBy("core", "field").parquet(f"{version}/postings"))
-    (vocabulary.repartition("core", "field").sortWithinPartitions("core", "field", "term")
-     .write.partitionBy("core", "field").parquet(f"{version}/vocabulary"))
+    _write_sorted(added_postings, f"{version}/postings", "id")
+    _write_sorted(vocabulary, f"{version}/vocabulary")
     fstats.coalesce(1).write.parquet(f"{version}/field_stats")
     snapshots.commit(spark, root, version)
     return version

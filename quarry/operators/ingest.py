@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import pin
 from quarry.sources import snapshots
 from quarry.sources.tables import COLLECTION_COLUMNS, COLLECTION_SCHEMA
 
@@ -65,7 +66,7 @@ def _typed(name: str, kind: str) -> tuple[Column, Column]:
         val = F.expr(f"try_variant_get(_v, '$.{name}', 'boolean')")
     elif kind == "datetime":
         val = F.expr(f"try_cast(try_variant_get(_v, '$.{name}', 'string') as timestamp)")
-        ok = (st == "STRING") & val.isNotNull()
+        ok = (st == "STRING") & val.isNotNull() & F.expr(f"try_variant_get(_v, '$.{name}', 'string')").rlike(_DATE_TIME)
     elif kind == "strings":
         ok = st.isin("ARRAY<STRING>", "ARRAY<VOID>")
         val = F.expr(f"try_variant_get(_v, '$.{name}', 'array<string>')")
@@ -74,6 +75,17 @@ def _typed(name: str, kind: str) -> tuple[Column, Column]:
     return val, ok
 
 
+#: A full ISO-8601 date and time. Spark's cast alone would also take "12:30" or "2024".
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def single_keys(doc: str = "doc") -> Column:
+    """The JSON text, or where an object repeats a key, the object with each key's last value."""
+    last = (f"to_json(map_from_entries(filter(map_entries(from_json({doc}, 'map<string,variant>')), (x, i) -> "
+            f"NOT exists(slice(map_entries(from_json({doc}, 'map<string,variant>')), i + 2, 1000000), y -> y.key = x.key))))")
+    return F.expr(f"CASE WHEN try_parse_json({doc}) IS NOT NULL THEN {doc} ELSE {last} END")
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Parse each feed row's JSON document with the collection schema.
 
@@ -81,7 +93,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``wrong_type`` (a non-null value of the wrong JSON type, nulled),
     ``unknown_keys`` and ``accepted`` (an object with a non-empty string id).
     """
-    v = feed.select("*", F.expr("try_parse_json(doc)").alias("_v"))
+    v = feed.withColumn("_text", single_keys()).withColumn("_v", F.expr("try_parse_json(_text)"))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     cols, wrong = [], F.lit(False)
     for name in DOC_FIELDS:
@@ -206,55 +218,39 @@ def read_snapshot(spark, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def later_minimum(df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int | None = None) -> DataFrame:
+def later_minimum(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """For each row, the minimum ``value_col`` over rows with a strictly greater ``order_col``.
 
-    Rows are cut into contiguous ranges of ``order_col``; each range is
-    scanned in its own task, and a small table of per-range minima (one row
-    per range) supplies the contribution of all later ranges.
+    Rows are sorted into ranges of about equal numbers of rows; each range is
+    scanned in its own task, and a small table with the minimum of every range
+    supplies the contribution of all later ranges.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds is None or bounds["n"] == 0:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
-    nb = buckets or max(1, min(4096, n // 100_000 + 1))
-    width = max(1, (hi - lo + nb) // nb)
-    b = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    per_bucket = b.groupBy("_bucket").agg(F.min(value_col).alias("_bmin"))
-    # One row per bucket (at most a few thousand): numbered and broadcast.
-    later = per_bucket.select(
-        "_bucket",
-        F.min("_bmin").over(Window.orderBy(F.col("_bucket").desc())
-                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_later"))
-    w = (Window.partitionBy("_bucket").orderBy((-F.col(order_col)).asc())
-         .rangeBetween(Window.unboundedPreceding, -1))
-    within = b.withColumn("_within", F.min(value_col).over(w))
-    return (within.join(F.broadcast(later), "_bucket", "left")
+    ranges = pin(df.repartitionByRange(order_col).withColumn("_range", F.spark_partition_id()))
+    after = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    later = ranges.groupBy("_range").agg(F.min(value_col).alias("_least")).select("_range", F.min("_least").over(after).alias("_later"))
+    within = Window.partitionBy("_range").orderBy((-F.col(order_col)).asc()).rangeBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn("_within", F.min(value_col).over(within)).join(F.broadcast(later), "_range", "left")
             .withColumn(out_col, F.least("_within", "_later"))
-            .drop("_bucket", "_within", "_later"))
+            .drop("_range", "_within", "_later"))
 
 
 def feed_validation_report(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per core: rows, distinct seq, and distinct seq that are malformed, lack an id,
-    carry wrong types or unknown keys, or arrived late."""
-    parsed = parse_feed(feed)
-    lm = later_minimum(parsed, "seq", "received_at", "_later_min")
-    late = F.coalesce(F.col("_later_min") < F.col("received_at") - F.expr(f"INTERVAL {late_after_seconds} SECONDS"),
-                      F.lit(False))
-
-    def seqs(cond: Column) -> Column:
-        return F.count_distinct(F.when(cond, F.col("seq")))
-
-    return (lm.groupBy("core").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("seq").alias("distinct_seq"),
-        seqs(~F.col("is_object")).alias("malformed"),
-        seqs(F.col("is_object") & ~F.col("has_id")).alias("missing_id"),
-        seqs(F.col("wrong_type")).alias("wrong_type"),
-        seqs(F.col("unknown_keys")).alias("unknown_keys"),
-        seqs(late).alias("late"))
-        .select("core", *[F.col(c).cast("bigint").alias(c) for c in
-                          ("rows", "distinct_seq", "malformed", "missing_id", "wrong_type", "unknown_keys", "late")]))
+    carry wrong types or unknown keys, or arrived late.  Rows equal in ``seq`` are copies."""
+    flags = ("is_object", "has_id", "wrong_type", "unknown_keys")
+    single = (parse_feed(feed).groupBy("seq")
+              .agg(F.count(F.lit(1)).alias("copies"), F.min("core").alias("core"), F.max("received_at").alias("received_at"),
+                   *[F.max(c).alias(c) for c in flags]))
+    timed = later_minimum(single, "seq", "received_at", "_later_min")
+    late = F.col("_later_min") < F.col("received_at") - F.expr(f"INTERVAL {late_after_seconds} SECONDS")
+    return (timed.groupBy("core").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_seq"),
+        F.count_if(~F.col("is_object")).alias("malformed"),
+        F.count_if(F.col("is_object") & ~F.col("has_id")).alias("missing_id"),
+        F.count_if("wrong_type").alias("wrong_type"),
+        F.count_if("unknown_keys").alias("unknown_keys"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late")))
 
 
 def feed_schema_drift(feed: DataFrame, declared_names: DataFrame) -> DataFrame:
@@ -262,7 +258,7 @@ def feed_schema_drift(feed: DataFrame, declared_names: DataFrame) -> DataFrame:
 
     ``declared_names``: ``core, name`` from the (small, fixed) declarations table.
     """
-    objs = (feed.select("seq", "core", "doc", F.expr("try_parse_json(doc)").alias("_v"))
+    objs = (feed.select("seq", "core", single_keys().alias("doc")).withColumn("_v", F.expr("try_parse_json(doc)"))
             .where(F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))))
     kv = objs.select("seq", "core", F.explode(F.from_json("doc", "map<string,variant>")).alias("key", "value"))
     typed = kv.select("seq", "core", "key", json_type_name(F.expr("schema_of_variant(value)")).alias("t"))

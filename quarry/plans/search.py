@@ -59,8 +59,8 @@ def _hits(coll: Collection, core: str, matches: DataFrame, filter_pred: Column |
 
 
 def _with_text(coll: Collection, core: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Attach document columns to already bounded rows (a top-k or a page)."""
-    return F.broadcast(rows).join(coll.core(core).select("id", *columns), "id")
+    """Attach document columns to the rows of a result; a page may hold every match."""
+    return rows.join(coll.core(core).select("id", *columns), "id")
 
 
 def search(coll: Collection, core: str, text: str | None, field: str = "subject", sort: SortList | None = None,
@@ -238,7 +238,7 @@ def query_expansion(coll: Collection, stop_terms: DataFrame, core: str, text: st
     weighted = (fb.join(idx.vocabulary.where(scope), ["core", "field", "term"])
                 .join(F.broadcast(stats), ["core", "field"])
                 .withColumn("idf", F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5)))
-                .groupBy("term").agg(F.sum(F.col("tf") * F.col("idf")).alias("tw")))
+                .groupBy("term").agg((F.sum("tf") * F.first("idf")).alias("tw")))
     # The added terms: at most added_terms rows, safe to broadcast.
     added = F.broadcast(weighted.orderBy(F.col("tw").desc(), F.col("term").asc()).limit(added_terms).select("term"))
     post = idx.postings.where(scope).join(added, "term")

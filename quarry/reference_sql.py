@@ -579,6 +579,7 @@ QUERIES: dict[str, str] = {
     "collection_scan": COLLECTION_SCAN_SQL,
     "term_query": TERM_QUERY_SQL,
     "relevance_rank": RELEVANCE_RANK_SQL,
+    "index_search": RELEVANCE_RANK_SQL,
     "top_k": TOP_K_SQL,
     "page": PAGE_SQL,
     "sort_by": SORT_BY_SQL,

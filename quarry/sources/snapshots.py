@@ -1,10 +1,12 @@
 """Committed table versions: readers see a complete version or the previous one.
 
 A writer puts each new version of a table set into its own folder and then
-publishes it by creating one empty marker file ``_commits/<seq>.<folder>``.
-Creating a new file is atomic on HDFS, object-store committers and local
-disks, so a reader that lists ``_commits`` and takes the highest sequence
-number never sees a half-written version.  Versions are never overwritten.
+publishes it in two steps.  It claims the next sequence number by creating the
+empty file ``_commits/<seq>``, which fails if another writer has it, and then
+creates ``_commits/<seq>.<folder>``, which readers look for.  So of two writers
+that meet, one fails before anything shows.  This needs storage that creates a
+file only if it does not exist, as HDFS and mounted disks do.  Versions are
+never overwritten.
 """
 
 from __future__ import annotations
@@ -22,25 +24,30 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _commit_names(spark: SparkSession, root: str) -> list[str]:
+def _all_names(spark: SparkSession, root: str) -> list[str]:
     fs, p = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}")
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def _commit_names(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in _all_names(spark, root) if "." in n]
+
+
 def new_version_dir(root: str, label: str = "v") -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:16]}"
 
 
 def commit(spark: SparkSession, root: str, version_dir: str) -> int:
     """Publish ``version_dir`` (a folder under ``root``) as the current version."""
-    names = _commit_names(spark, root)
+    names = _all_names(spark, root)
     seq = 1 + max((int(n.split(".", 1)[0]) for n in names), default=0)
     folder = version_dir.rstrip("/").rsplit("/", 1)[1]
-    fs, p = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}/{seq:012d}.{folder}")
-    if not fs.createNewFile(p):
+    fs, claim = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}/{seq:012d}")
+    if not fs.createNewFile(claim):
         raise RuntimeError(f"concurrent commit to {root}")
+    fs.createNewFile(_fs(spark, f"{root.rstrip('/')}/{_COMMITS}/{seq:012d}.{folder}")[1])
     return seq
 
 

@@ -211,11 +211,14 @@ def test_near_duplicates_recall_and_precision(spark, small_tables):
     assert sum(p in got for p in high) >= 0.95 * len(high)
 
 
-def test_similar_documents_pruning_is_exact(spark, small_tables):
+def test_similar_documents_do_not_depend_on_tiles_or_number_of_seeds(spark, small_tables):
     c = srch.Collection.from_documents(open_collection(spark, small_tables))
     seeds = c.docs.select("core", F.col("id").alias("seed_id"))
     def rows(df):
         return sorted((r["seed_id"], r["id"], round(r["score"], 6), r["rank"]) for r in df.collect())
     full = rows(similar.similar_documents(c.index, seeds, min_df=2))
-    assert full == rows(similar.similar_documents(c.index, seeds, min_df=2, prune=True))
+    assert full == rows(similar.similar_documents(c.index, seeds, min_df=2, seeds_per_tile=7, docs_per_tile=11))
+    few = seeds.orderBy("seed_id").limit(5)
+    chosen = {r.seed_id for r in few.collect()}
+    assert [r for r in full if r[0] in chosen] == rows(similar.similar_documents(c.index, few, min_df=2))
     assert all(s != i for s, i, _, _ in full)
