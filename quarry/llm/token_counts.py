@@ -87,7 +87,7 @@ class CountTree:
         return text[:position] + insert + text[end:]
 
 
-def build_trees(docs: DataFrame, vocabulary_file: str, leaf_chars: int = 256) -> DataFrame:
+def build_trees(docs: DataFrame, vocabulary_file: str, leaf_chars: int = 512) -> DataFrame:
     """``doc_id, tokens, tree``: the count and the stored segment tree of every whole text. A null text is empty."""
     get = shared_encoder(docs.sparkSession, vocabulary_file)
 
