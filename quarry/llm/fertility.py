@@ -33,7 +33,7 @@ class Bands:
 class PieceCounter:
     """Splits words with a sentencepiece vocabulary and remembers up to ``limit`` words."""
 
-    def __init__(self, model: bytes, limit: int = 1_000_000):
+    def __init__(self, model: bytes, limit: int = 250_000):
         import sentencepiece
 
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)

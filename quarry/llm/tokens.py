@@ -24,7 +24,7 @@ class TextEncoder:
     fits, else four.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 1_000_000):
+    def __init__(self, vocabulary: str, limit: int = 250_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core

@@ -16,7 +16,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """Remembers the 64-bit hash of each word seen, up to ``limit`` words at a time."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 400_000):
         super().__init__()
         self.limit = limit
 
