@@ -20,7 +20,7 @@ from quarry.functions.text import distinct_tokens
 from quarry.operators import analysis, facets, highlight as hl, index as ix, ingest, match, schema, similar
 from quarry.operators.results import page, post_filter, post_sort, rank_all, sort_order, top_k
 from quarry.operators import scoring
-from quarry.plans import logs, search as srch
+from quarry.plans import logs, refresh, search as srch
 from quarry.session import pin, work_dir
 from quarry.sources.tables import open_collection, read_table, collection_scan
 
@@ -212,6 +212,11 @@ def search_boosted_job(spark, tables):
     return res.rows
 
 
+def search_with_similar_job(spark, tables):
+    return srch.search_with_similar(_collection(spark, tables), CORE, WORDS, [("title", 2.0), ("subject", 1.0)], 0.0,
+                                    F.col("price") >= 10)
+
+
 def search_fuzzy_job(spark, tables):
     return srch.search_fuzzy(_collection(spark, tables), read_table(spark, tables, "stop_terms"), CORE, FIELD,
                              "Terboba", max_edits=2, prefix_len=1, max_expansions=50, transpositions=True)
@@ -309,6 +314,32 @@ def ingest_json_job(spark, tables):
     return ingest.read_snapshot(spark, root)
 
 
+def _refreshed(spark, tables):
+    """A collection that took the table batches and then the feed, in a folder of its own."""
+    root = work_dir(spark, "collection")
+    refresh.create_named(open_collection(spark, tables), root)
+    refresh.add_batches(root, read_table(spark, tables, "doc_batches"))
+    return refresh.add_feed(root, read_table(spark, tables, "doc_feed"))
+
+
+def refresh_collection_job(spark, tables):
+    return _refreshed(spark, tables)
+
+
+def compact_index_job(spark, tables):
+    return refresh.refreshed_index_summary(
+        open_collection(spark, tables), read_table(spark, tables, "doc_batches"), read_table(spark, tables, "doc_feed"),
+        work_dir(spark, "collection"), work_dir(spark, "index"))
+
+
+def ranking_change_report_job(spark, tables):
+    return refresh.ranking_changes(open_collection(spark, tables), _refreshed(spark, tables), read_table(spark, tables, "search_log"))
+
+
+def document_history_job(spark, tables):
+    return ingest.document_history(read_table(spark, tables, "doc_feed"))
+
+
 def latest_versions_job(spark, tables):
     return ingest.latest_versions(ingest.parse_feed(read_table(spark, tables, "doc_feed")))
 
@@ -351,6 +382,14 @@ def related_for_all_job(spark, tables):
     return similar.similar_documents(c.index.pinned(), seeds)
 
 
+def manuals_for_alerts_job(spark, tables):
+    return similar.manuals_for_alerts(_collection(spark, tables).index.pinned())
+
+
+def related_terms_job(spark, tables):
+    return similar.related_terms(_collection(spark, tables).index, read_table(spark, tables, "stop_terms"))
+
+
 def duplicate_subjects_job(spark, tables):
     return similar.duplicate_subjects(open_collection(spark, tables))
 

@@ -138,12 +138,13 @@ class TextIndex:
         latest = versions[-1]
         return cls(postings, spark.read.parquet(f"{latest}/vocabulary"), spark.read.parquet(f"{latest}/field_stats"))
 
-    def write(self, root: str, derive_statistics: bool = False) -> str:
+    def write(self, root: str, derive_statistics: bool = False, after: int | None = None) -> str:
         """Write all three tables into a new version folder, then commit it.
 
         With ``derive_statistics`` only the postings are computed from the
         documents (one tokenizing pass); vocabulary and field statistics are
-        then aggregated from the stored postings.
+        then aggregated from the stored postings.  ``after`` is the number of
+        the version that this one builds on, if any.
         """
         spark = self.postings.sparkSession
         version = snapshots.new_version_dir(root, "index")
@@ -154,10 +155,23 @@ class TextIndex:
             vocabulary, fstats = term_stats(stored), field_stats_from_postings(stored)
         _write_sorted(vocabulary, f"{version}/vocabulary")
         fstats.coalesce(1).write.parquet(f"{version}/field_stats")
-        snapshots.commit(spark, root, version)
+        snapshots.commit(spark, root, version, after)
         return version
 
 
+def compact_index(spark: SparkSession, root: str) -> TextIndex:
+    """Fold the stored updates into one complete version; searches may go on meanwhile.
+
+    Does nothing if the latest version is complete.  Fails, and leaves the
+    stored versions as they are, if an update is committed in the meantime.
+    """
+    number = snapshots.current_number(spark, root)
+    current = TextIndex.load(spark, root)
+    if not snapshots.current(spark, root).rsplit("/", 1)[1].startswith("index-"):
+        current.write(root, derive_statistics=True, after=number)
+    return TextIndex.load(spark, root)
+
+
 def index_summary(docs: DataFrame, index: TextIndex) -> DataFrame:
     """Per core: documents, postings, distinct (field, term) pairs and tokens."""
     per_core_docs = docs.groupBy("core").agg(F.count(F.lit(1)).alias("docs"))
@@ -182,7 +196,7 @@ def build_index(docs: DataFrame, root: str, fields: Sequence[str] = TEXT_FIELDS)
 
 
 def write_update(root: str, removed_ids: DataFrame, added_postings: DataFrame, vocabulary: DataFrame,
-                 fstats: DataFrame) -> str:
+                 fstats: DataFrame, after: int | None = None) -> str:
     """Commit an update version: only changed documents' postings are written."""
     spark = added_postings.sparkSession
     version = snapshots.new_version_dir(root, "update")
@@ -190,7 +204,7 @@ def write_update(root: str, removed_ids: DataFrame, added_postings: DataFrame, v
     _write_sorted(added_postings, f"{version}/postings", "id")
     _write_sorted(vocabulary, f"{version}/vocabulary")
     fstats.coalesce(1).write.parquet(f"{version}/field_stats")
-    snapshots.commit(spark, root, version)
+    snapshots.commit(spark, root, version, after)
     return version
 
 
@@ -203,10 +217,11 @@ def update_index(root: str, old_docs: DataFrame, new_docs: DataFrame,
     rewritten.
     """
     spark = new_docs.sparkSession
+    number = snapshots.current_number(spark, root)
     current = TextIndex.load(spark, root)
     updated = update_postings(current.postings, current.vocabulary, current.field_stats, old_docs, new_docs, fields)
     changed_ids = old_docs.select("id").unionByName(new_docs.select("id")).distinct()
-    write_update(root, changed_ids, build_postings(new_docs, fields), updated.vocabulary, updated.field_stats)
+    write_update(root, changed_ids, build_postings(new_docs, fields), updated.vocabulary, updated.field_stats, number)
     return TextIndex.load(spark, root)
 
 

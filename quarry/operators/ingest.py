@@ -234,6 +234,48 @@ def later_minimum(df: DataFrame, order_col: str, value_col: str, out_col: str) -
             .drop("_range", "_within", "_later"))
 
 
+def later_minimum_of_key(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """As :func:`later_minimum`, but over the rows with the same ``key``; ``order_col`` is unique.
+
+    Rows are sorted by key and order into ranges, so a key with very many rows
+    spreads over several.  Such a key is the first or last of each range it
+    reaches, so a table of at most two rows per range carries its minima over.
+    """
+    ranges = pin(df.repartitionByRange(key, order_col).withColumn("_range", F.spark_partition_id()))
+    # One row per range.
+    ends = F.broadcast(ranges.groupBy("_range").agg(F.min(key).alias("_first"), F.max(key).alias("_last")))
+    edges = (ranges.join(ends, "_range").where((F.col(key) == F.col("_first")) | (F.col(key) == F.col("_last")))
+             .groupBy(key, "_range").agg(F.min(value_col).alias("_least")))
+    after = Window.partitionBy(key).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = edges.select(key, "_range", F.min("_least").over(after).alias("_later"))
+    within = Window.partitionBy("_range", key).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn("_within", F.min(value_col).over(within)).join(F.broadcast(later), [key, "_range"], "left")
+            .withColumn(out_col, F.least("_within", "_later"))
+            .drop("_range", "_within", "_later"))
+
+
+def document_history(feed: DataFrame) -> DataFrame:
+    """Which version of each document was visible when, and what it changed.
+
+    A version arrives at its ``received_at``; of those that have arrived, the
+    one with the highest ``seq`` is visible.  One row per version that ever
+    was: ``id, seq, core, visible_from, visible_to, changed``.  ``visible_to``
+    is null for the latest version.  ``changed`` names the columns that differ
+    from the version before, and is null for the first one.
+    """
+    versions = pin(parse_feed(feed).where("accepted").dropDuplicates(["seq"]).select("seq", "received_at", *COLLECTION_COLUMNS))
+    timed = later_minimum_of_key(versions.select("id", "seq", "received_at"), "id", "seq", "received_at", "visible_to")
+    shown = timed.where(F.col("visible_to").isNull() | (F.col("visible_to") > F.col("received_at")))
+    rows = pin(versions.join(shown.select("seq", "visible_to"), "seq"))
+    # The version before ends at the moment when this one arrives.
+    before = rows.where(F.col("visible_to").isNotNull()).select(
+        F.col("id").alias("_id"), F.col("visible_to").alias("_until"), F.struct(*COLLECTION_COLUMNS).alias("_old"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in sorted(COLLECTION_COLUMNS)]))
+    return (rows.join(before, (F.col("id") == F.col("_id")) & (F.col("received_at") == F.col("_until")), "left")
+            .select("id", "seq", "core", F.col("received_at").alias("visible_from"), "visible_to",
+                    F.when(F.col("_id").isNotNull(), changed).alias("changed")))
+
+
 def feed_validation_report(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per core: rows, distinct seq, and distinct seq that are malformed, lack an id,
     carry wrong types or unknown keys, or arrived late.  Rows equal in ``seq`` are copies."""

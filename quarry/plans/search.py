@@ -128,6 +128,17 @@ def search_boosted(coll: Collection, core: str, text: str | None, fields: Sequen
     return BoostedResult(top, similar)
 
 
+def search_with_similar(coll: Collection, core: str, text: str | None, fields: Sequence[tuple[str, float]],
+                        tie: float = 0.0, filter_pred: Column | None = None, sort: SortList | None = None,
+                        rows: int = 500) -> DataFrame:
+    """As :func:`search_boosted`, with each document's similar documents, best first, in column ``similar``."""
+    found = search_boosted(coll, core, text, fields, tie, filter_pred, sort, more_like_this=True, rows=rows)
+    ids = F.transform(F.sort_array(F.collect_list(F.struct("rank", "id"))), lambda x: x["id"])
+    lists = found.similar.groupBy(F.col("seed_id").alias("id")).agg(ids.alias("similar"))
+    return (found.rows.join(lists, "id", "left")
+            .select("rank", "id", "score", F.coalesce("similar", F.array().cast("array<string>")).alias("similar")))
+
+
 def fuzzy_terms(index: TextIndex, stop_terms: DataFrame | None, core: str, field: str, word: str,
                 max_edits: int = 2, prefix_len: int = 0, max_expansions: int = 50,
                 transpositions: bool = False) -> DataFrame:

@@ -570,7 +570,37 @@ SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS BIGINT) AS
 FROM agg WHERE score > 0
 """
 
+MANUALS_FOR_ALERTS_SQL = "WITH " + TOKENS_CTE + r""",
+scored AS (
+    SELECT a.id AS alert_id, p.id AS manual_id,
+           sum(ln(1 + (s.n_docs - v.df + 0.5) / (v.df + 0.5)) * p.tf * 2.2
+               / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl))) AS score
+    FROM postings a JOIN postings p USING (term)
+    JOIN vocab v ON v.core = p.core AND v.field = p.field AND v.term = p.term
+    JOIN fstats s ON s.core = p.core AND s.field = p.field
+    WHERE a.core = 'alerts' AND a.field = 'title' AND p.core = 'manuals' AND p.field = 'subject'
+    GROUP BY a.id, p.id
+)
+SELECT alert_id, manual_id, score, CAST(row_number() OVER (PARTITION BY alert_id ORDER BY round(score, 6) DESC, manual_id) AS INT) AS rank
+FROM scored QUALIFY rank <= 5
+"""
+
+RELATED_TERMS_SQL = "WITH " + TOKENS_CTE + r""",
+kept AS (SELECT core, term, df FROM vocab WHERE field = 'subject' AND df >= 5 AND term NOT IN (SELECT lower(trim(term)) FROM stop_terms)),
+held AS (SELECT core, id, term, df FROM postings JOIN kept USING (core, term) WHERE field = 'subject'),
+pairs AS (
+    SELECT a.core, a.term, b.term AS related, count(*) AS shared, count(*) / (a.df + b.df - count(*)) AS strength
+    FROM held a JOIN held b ON a.core = b.core AND a.id = b.id AND a.term <> b.term
+    GROUP BY a.core, a.term, b.term, a.df, b.df
+)
+SELECT core, term, related, shared, strength,
+       CAST(row_number() OVER (PARTITION BY core, term ORDER BY strength DESC, related) AS INT) AS rank
+FROM pairs QUALIFY rank <= 5
+"""
+
 QUERIES: dict[str, str] = {
+    "manuals_for_alerts": MANUALS_FOR_ALERTS_SQL,
+    "related_terms": RELATED_TERMS_SQL,
     "analyze": ANALYZE_SQL,
     "build_postings": BUILD_POSTINGS_SQL,
     "term_stats": TERM_STATS_SQL,

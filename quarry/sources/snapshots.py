@@ -7,6 +7,9 @@ creates ``_commits/<seq>.<folder>``, which readers look for.  So of two writers
 that meet, one fails before anything shows.  This needs storage that creates a
 file only if it does not exist, as HDFS and mounted disks do.  Versions are
 never overwritten.
+
+A writer whose version builds on an earlier one passes that one's number, so
+that it fails if another version came in between.
 """
 
 from __future__ import annotations
@@ -39,18 +42,27 @@ def new_version_dir(root: str, label: str = "v") -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def commit(spark: SparkSession, root: str, version_dir: str) -> int:
-    """Publish ``version_dir`` (a folder under ``root``) as the current version."""
+def commit(spark: SparkSession, root: str, version_dir: str, after: int | None = None) -> int:
+    """Publish ``version_dir`` (a folder under ``root``) as the current version.
+
+    With ``after``, only if version number ``after`` is still the current one
+    (0: nothing is committed yet).
+    """
     names = _all_names(spark, root)
-    seq = 1 + max((int(n.split(".", 1)[0]) for n in names), default=0)
+    seq = 1 + (max((int(n.split(".", 1)[0]) for n in names), default=0) if after is None else after)
     folder = version_dir.rstrip("/").rsplit("/", 1)[1]
     fs, claim = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}/{seq:012d}")
     if not fs.createNewFile(claim):
-        raise RuntimeError(f"concurrent commit to {root}")
+        raise RuntimeError(f"another writer has committed version {seq} of {root}, or is about to")
     fs.createNewFile(_fs(spark, f"{root.rstrip('/')}/{_COMMITS}/{seq:012d}.{folder}")[1])
     return seq
 
 
+def current_number(spark: SparkSession, root: str) -> int:
+    """Number of the latest committed version; 0 when nothing is committed."""
+    return max((int(n.split(".", 1)[0]) for n in _commit_names(spark, root)), default=0)
+
+
 def current(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest committed version, or None when nothing is committed."""
     names = _commit_names(spark, root)
