@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: Where two white-space characters meet, or a text ends in one, the vocabulary's
 #: split rule looks further than one character; such texts are encoded whole.
-_WHOLE = re.compile(r"\s\s|\s\Z")
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
+_WHOLE = rf"{_SPACE}{_SPACE}|{_SPACE}\z"
 
 
 class TextEncoder:
-    """Encodes texts word by word and remembers the ids of up to ``limit`` words.
+    """Encodes each distinct word of some texts once and remembers the ids of recent words.
 
     The vocabulary's split rule always cuts before a space that stands between
     two other characters, so the ids equal those of encoding the whole text at
     once.  Strings of special tokens inside a text are ordinary text.  Ids are
     little-endian unsigned integers of ``dtype``: two bytes if the vocabulary
-    fits, else four.
+    fits, else four.  Once ``limit`` words are known, those that did not occur
+    since the last time are forgotten.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 250_000):
+    def __init__(self, vocabulary: str, limit: int = 150_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
@@ -37,34 +41,45 @@ class TextEncoder:
             self.width[i] = len(token)
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty text."""
-        words = [None if not x or _WHOLE.search(x) else x.split(" ") for x in texts]
-        seen = set().union(*(x[1:] for x in words if x))
-        new = [x for x in seen if x not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(seen)
-        self._learn(new)
-        rest = self._whole([(x or "") if w is None else w[0] for x, w in zip(texts, words)])
-        ids = self.known.__getitem__
-        return [r if w is None else r + b"".join(map(ids, w[1:])) for r, w in zip(rest, words)]
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str], at_once: int = 2000) -> None:
-        """Encode new words in long lines; the bytes that the tokens stand for tell where each word ends."""
-        for i in range(0, len(words), at_once):
-            some = words[i:i + at_once]
-            line = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0]
-            ids = np.array(line.ids, self.dtype)
-            ends = np.cumsum([len(x.encode()) + 1 for x in some])
-            cuts = (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1) * self.dtype.itemsize
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(some, cuts.tolist()):
-                self.known[word] = raw[start:end]
-                start = end
+        column = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        whole = pc.match_substring_regex(column, _WHOLE)
+        split = pc.split_pattern(pc.if_else(whole, "", column), " ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._words(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        places, starts = np.frombuffer(ids.buffers()[1], np.int64), split.offsets.to_numpy()
+        raw = memoryview(ids.buffers()[2] or b"")
+        # A text's first word has no space before it.
+        heads = self._lines(pc.if_else(whole, column, pc.list_element(split, 0)).to_pylist()) if len(column) else []
+        return [np.array(h, self.dtype).tobytes() + raw[a:b]
+                for h, a, b in zip(heads, places[starts[:-1] + 1].tolist(), places[starts[1:]].tolist())]
+
+    def _lines(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it."""
+        if len(self.known) > self.limit:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        known[""] = b""
+        known.update((x, older[x]) for x in words if x in older)
+        self._learn([x for x in words if x not in known])
+        return [known[x] for x in words]
+
+    def _learn(self, words: list[str], in_line: int = 50) -> None:
+        """Encode new words in lines; the bytes that the tokens stand for tell where each word ends."""
+        if not words:
+            return
+        lines = self._lines([" " + " ".join(words[i:i + in_line]) for i in range(0, len(words), in_line)])
+        ids = np.fromiter(chain.from_iterable(lines), self.dtype)
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())).to_numpy() + 1)
+        cuts = ((np.searchsorted(np.cumsum(self.width[ids]), ends) + 1) * self.dtype.itemsize).tolist()
+        raw = ids.tobytes()
+        self.known.update((word, raw[a:b]) for word, a, b in zip(words, chain([0], cuts), cuts))
 
 
 _ENCODERS: dict[int, TextEncoder] = {}
