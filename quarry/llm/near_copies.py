@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.joins import texts_of
-from quarry.llm.words import WordHashes, shingles
+from quarry.llm.words import WordHashes, shingles, tidy
 from quarry.operators.components import connected_components
 from quarry.session import pin
 
@@ -63,6 +63,7 @@ def _possible(one: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
+    @tidy
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = WordHashes()
         for batch in batches:
@@ -100,6 +101,7 @@ def _linked(one: bytes, other: bytes, percent: int) -> bool:
 def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id, set`` of the documents whose ``id`` is listed."""
 
+    @tidy
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = WordHashes()
         for batch in batches:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import shared_encoder
+from quarry.llm.words import tidy
 from quarry.session import pin
 
 
@@ -103,6 +104,7 @@ def encode_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity:
     """
     get = shared_encoder(docs.sparkSession, vocabulary_file)
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = get()
         width = encoder.dtype.itemsize

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import WordHashes, mix
+from quarry.llm.words import WordHashes, mix, tidy
 
 #: Words and runs of symbols are separate parts of a text, since symbols tell of quality wherever they stand.
 _PART = re.compile(r"\w+|[^\w\s]+")
@@ -43,7 +43,7 @@ def features(text: str | None, seen: WordHashes, bits: int) -> tuple[np.ndarray,
     """
     parts = seen.of([x.encode() for x in _PART.findall(text or "")])
     if not len(parts):
-        return np.empty(0, np.int64), np.empty(0, np.float32)
+        return np.empty(0, np.uint32), np.empty(0, np.float32)
     again = np.zeros(len(parts), bool)
     again[1:] = parts[1:] == parts[:-1]
     again[2:] |= parts[2:] == parts[:-2]
@@ -52,7 +52,7 @@ def features(text: str | None, seen: WordHashes, bits: int) -> tuple[np.ndarray,
     grams.sort()
     starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
     counts = np.diff(np.r_[starts, len(grams)])
-    return grams[starts].astype(np.int64), np.sqrt(counts / len(grams)).astype(np.float32)
+    return grams[starts].astype(np.uint32), np.sqrt(counts / len(grams)).astype(np.float32)
 
 
 def _probability(margin: float) -> float:
@@ -87,6 +87,7 @@ def train(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> np.
     sample = labels.where(F.pmod(order, F.lit(max(1, labels.count()))) < how.sample)
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
 
+    @tidy
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = WordHashes()
         for batch in batches:
@@ -94,9 +95,10 @@ def train(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> np.
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1))],
                                              ["doc_id", "label", "places", "values"])
 
+    @tidy
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(how)
-        rows = [(np.frombuffer(p, np.int64), np.frombuffer(v, np.float32), y)
+        rows = [(np.frombuffer(p, np.uint32), np.frombuffer(v, np.float32), y)
                 for b in batches for y, p, v in zip(*(c.to_pylist() for c in b.columns[1:]))]
         for i in range(how.updates if rows else 0):
             model.learn(*rows[i % len(rows)])
@@ -113,6 +115,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(weights)
     bits = (len(weights) - 1).bit_length() - 1
 
+    @tidy
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, w = WordHashes(), sent.value
         for batch in batches:

@@ -7,16 +7,35 @@ A word is a maximal run of characters other than the ASCII white space
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def tidy(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Give a task's unused Arrow memory back at its end; the Python process stays for later tasks and would keep it."""
+
+    @wraps(work)
+    def run(batches: Batches) -> Batches:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
 
 class WordHashes(dict):
     """Remembers the 64-bit hash of each word seen, up to ``limit`` words at a time."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
