@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from catalog import catalog
-from quarry.operators import facets, match, schema
+from quarry.operators import facets, fuzzy, match, schema
 from quarry.operators.highlight import PRE_TAG, POST_TAG, highlight
 from quarry.operators.results import page, sort_order, top_k
 from quarry.operators.scoring import add_scores, relevance, scale
@@ -109,3 +111,38 @@ def test_min_should_match_rules():
     assert match.required_count(3, [(2, "-1"), (5, "100%")]) == 2
     assert match.required_count(2, [(2, "-1")]) == 2
     assert match.required_count(5, 9) == 5
+
+
+def test_highlighted_page(coll):
+    rows = srch.search_highlight(coll, "shop", "city", "subject", start=1, stop=3).collect()
+    mark = f"{PRE_TAG}city{POST_TAG}"
+    assert sorted((r["rank"], r["id"], r["title"], r["subject"]) for r in rows) == [
+        (2, "a", "Superman returns", f"a hero returns to the {mark}"),
+        (3, "b", f"{PRE_TAG}City{POST_TAG} guide", f"superman and batman tour the {mark}")]
+
+
+def test_boosted_search_scores(coll):
+    def bm25(n, df, length, mean):
+        return math.log(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * length / mean))
+    fields = [("title", 2.0), ("subject", 1.0)]
+    rows = srch.search_boosted(coll, "shop", "superman", fields).rows.collect()
+    assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"])] == ["a", "b"]
+    scores = {r["id"]: r["score"] for r in rows}
+    assert scores == pytest.approx({"a": 2 * bm25(5, 1, 2, 7 / 5), "b": bm25(4, 1, 6, 17 / 4)})
+    assert ids(srch.search_boosted(coll, "shop", "superman", fields, filter_pred=F.col("price") > 10).rows) == ["b"]
+
+
+def test_spelling_suggestions(coll, spark):
+    words = spark.createDataFrame([("shop", "superman"), ("shop", "batmna"), ("shop", "xyz")], "core string, word string")
+    vocabulary = coll.index.vocabulary.where("field = 'title'").select("core", "term", "df")
+    got = sorted((r["word"], r["rank"], r["suggestion"], r["distance"]) for r in fuzzy.spell_suggest(words, vocabulary).collect())
+    assert got == [("batmna", 1, "batman", 1), ("superman", 1, "supermen", 1), ("superman", 2, "supreman", 1)]
+
+
+def test_page_bundle_sections_share_the_matches(coll):
+    rows = srch.results_page_bundle(coll, "shop", "city", "subject", start=0, stop=1).collect()
+    assert [(r["rank"], r["id"], r["subject"]) for r in rows if r["section"] == "page"] == [
+        (1, "d", f"the dark {PRE_TAG}city{POST_TAG}")]
+    assert [r["count"] for r in rows if r["section"] == "count"] == [3]
+    assert {(r["field"], r["value"]): r["count"] for r in rows if r["section"] == "facet"} == {
+        ("category", "film"): 2, ("category", "book"): 1, ("tags", "hero"): 2, ("tags", "dvd"): 2}
