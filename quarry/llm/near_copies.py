@@ -223,11 +223,11 @@ def near_copies(docs: DataFrame, percent: int = 85, block: int = 500) -> DataFra
     best = F.min(F.struct("doc_id", "n_shingles", "registers")).alias("best")
     sets = pin(signed.where("n_shingles > 0").groupBy("digest").agg(best)
                .select("digest", F.col("best.doc_id").alias("id"), "best.n_shingles", "best.registers"))
-    # Two different sets of at most four runs have less than 80 percent in common.
+    # Of two different sets with 80 percent in common, the smaller has at least four runs.
     band = lambda i: F.substring("registers", i * 2 * BAND + 1, 2 * BAND)
     empty = F.lit(bytes(2 * BAND))
     keys = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.when(band(i) != empty, F.xxhash64(i, band(i))))
-    keys = sets.where("n_shingles > 4").select("id", F.posexplode(keys).alias("band", "key")).where("key IS NOT NULL")
+    keys = sets.where("n_shingles > 3").select("id", F.posexplode(keys).alias("band", "key")).where("key IS NOT NULL")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = pin(keys.join(hubs, "key"))
 

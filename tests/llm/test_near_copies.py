@@ -36,11 +36,11 @@ def _brute(texts, percent):
     return {(i, len(sets[i]), find(i), find(i) == i) for i in texts}
 
 
-@pytest.mark.parametrize("seed,block", [(1, 500), (2, 7)])
-def test_groups_equal_all_pairs(spark, seed, block):
+@pytest.mark.parametrize("seed,block,percent", [(1, 500, 85), (2, 7, 85), (3, 500, 80), (4, 7, 80)])
+def test_groups_equal_all_pairs(spark, seed, block, percent):
     rng = random.Random(seed)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
-    texts = ["", None, " \n", "one", "One", "a b c d", "A b\tc d", "a b c d e", "a b c d f"]
+    texts = ["", None, " \n", "one", "One", "a b c d", "A b\tc d", "a b c d e", "a b c d f", "s t u v w x y z", "s t u v w x y z and"]
     for size in (6, 9, 15, 40, 200, 900):  # made-up texts and copies with more and more words replaced
         for _ in range(3):
             base = [word() for _ in range(size)]
@@ -52,7 +52,7 @@ def test_groups_equal_all_pairs(spark, seed, block):
     rng.shuffle(texts)
     texts = dict(enumerate(texts))
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, label string")
-    assert {tuple(r) for r in near_copies(docs, block=block).collect()} == _brute(texts, 85)
+    assert {tuple(r) for r in near_copies(docs, percent, block).collect()} == _brute(texts, percent)
 
 
 def test_no_documents(spark):
