@@ -36,8 +36,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _only(docs, near_copies(docs).where("kept"))
+    """One document of each group of near copies, linked from 80 percent common word runs on."""
+    return _only(docs, near_copies(docs, percent=80).where("kept"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
