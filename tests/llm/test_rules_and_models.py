@@ -50,6 +50,15 @@ def test_license_notices_and_their_spans(spark):
         assert found == (changed if r.doc_id == 6 else NOTICES[r.license])
 
 
+def test_notices_with_one_word_changed_or_missing(spark):
+    words = NOTICES["MIT"].split()
+    texts = [" ".join(["so", *words[:i], *new, *words[i + 1:], "and so on"]) for i in (0, 1, 2, 4) for new in ([], ["another"], [words[i], "another"])]
+    texts += [" ".join([*words[:i], "another", *words[i:]]) for i in range(1, 5)]
+    rows = license_notices(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert all(r.matched_words == 5 for r in rows if r.doc_id >= len(texts) - 4)
+    assert sorted((r.doc_id, r.license) for r in rows) == [(i, "MIT") for i in range(len(texts))]
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
