@@ -59,6 +59,13 @@ def test_notices_with_one_word_changed_or_missing(spark):
     assert sorted((r.doc_id, r.license) for r in rows) == [(i, "MIT") for i in range(len(texts))]
 
 
+def test_notices_in_a_row_are_all_found(spark):
+    names = ["MIT", "CC-BY-NC-4.0", "Apache-2.0"]
+    rows = license_notices(spark.createDataFrame([(i, ".\n".join([NOTICES[x]] * 3)) for i, x in enumerate(names)], DOCS)).collect()
+    step = [len(NOTICES[x]) + 2 for x in names]
+    assert sorted((r.doc_id, r.license, r.start) for r in rows) == [(i, x, k * step[i]) for i, x in enumerate(names) for k in range(3)]
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
