@@ -66,6 +66,20 @@ def test_notices_in_a_row_are_all_found(spark):
     assert sorted((r.doc_id, r.license, r.start) for r in rows) == [(i, x, k * step[i]) for i, x in enumerate(names) for k in range(3)]
 
 
+def test_licenses_and_versions_are_told_apart(spark):
+    told = {"This work is licensed under the GNU General Public License, version 2": "GPL-2.0-only", "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+            "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0", "Released under the GNU Lesser General Public License v2.1": "LGPL-2.1-only",
+            "Licensed under the GNU Affero General Public License, version 3 or later": "AGPL-3.0-or-later", "Released under CC0": "CC0-1.0", "Licensed under GPLv3": "GPL-3.0-only",
+            "This is free and unencumbered software released into the public domain": "Unlicense", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+            "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+            "Licensed under the Apache License, Version 7.0": None, "Released under the WXY License": None, "Licensed under the GNU Lesser General Public License, version 9": None}
+    rows = license_notices(spark.createDataFrame(list(enumerate(told)), DOCS)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [(i, x) for i, x in enumerate(told.values()) if x]
+    after = "as it is.\n" + NOTICES["Apache-2.0"]
+    row, = license_notices(spark.createDataFrame([(1, after)], DOCS)).collect()
+    assert row.coverage == 1 and after[row.start:row.end] == NOTICES["Apache-2.0"]
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
