@@ -35,6 +35,8 @@ BAND = 4
 #: Bits of a register after the leading one, and how often two different minima agree in a whole register.
 MANTISSA = 10
 CHANCE = 2.0 ** -MANTISSA / 3
+#: Least number that stands in for a missing id.
+NO_ID = 2**62
 _EDGES = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(57)
 
 
@@ -68,14 +70,14 @@ def _sketches(docs: DataFrame) -> DataFrame:
         seen = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
-                ids, texts = batch.slice(at, 2000).columns
+                ids, texts, nameless = batch.slice(at, 2000).columns
                 sets = [shingles(x, SHINGLE, seen) for x in texts.to_pylist()]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids, "n_shingles": pa.array(map(len, sets), pa.int64()),
+                    "doc_id": ids, "nameless": nameless, "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "digest": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
                     "registers": pa.array([sketch(x).tobytes() if len(x) else None for x in sets], pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, registers binary")
+    return docs.select("doc_id", "text", "nameless").mapInArrow(sign, "doc_id long, nameless boolean, n_shingles long, digest binary, registers binary")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -213,16 +215,21 @@ def near_copies(docs: DataFrame, percent: int = 85, block: int = 500) -> DataFra
     hundred of all their distinct five-word runs are in both.  A text with
     fewer words is one run; a text without words, or a null, has no link.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` (unique or null) and ``text``; other columns are ignored.
     Returns a row for each row: ``doc_id, n_shingles, component_id, kept``.
     The component is named by the smallest id that links reach; that row stays.
+    For a row without an id, a number from its text, 2**62 or more, stands in:
+    it stays only if no row with an id is in its component, and of several
+    such rows with equal texts one stays.
     """
     if percent < 80:
         raise ValueError("the bands are made for similarities of 80 percent and more")
-    signed = pin(_sketches(docs))
-    best = F.min(F.struct("doc_id", "n_shingles", "registers")).alias("best")
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(NO_ID)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id"), "text", F.col("doc_id").isNull().alias("nameless"))
+    signed = pin(_sketches(docs).withColumn("row", F.monotonically_increasing_id()))
+    best = F.min(F.struct("doc_id", "row", "n_shingles", "registers")).alias("best")
     sets = pin(signed.where("n_shingles > 0").groupBy("digest").agg(best)
-               .select("digest", F.col("best.doc_id").alias("id"), "best.n_shingles", "best.registers"))
+               .select("digest", F.col("best.doc_id").alias("id"), "best.row", "best.n_shingles", "best.registers"))
     # Of two different sets with 80 percent in common, the smaller has at least four runs.
     band = lambda i: F.substring("registers", i * 2 * BAND + 1, 2 * BAND)
     empty = F.lit(bytes(2 * BAND))
@@ -240,7 +247,8 @@ def near_copies(docs: DataFrame, percent: int = 85, block: int = 500) -> DataFra
     more = _links_left(members.join(mixed, "key", "left_semi").join(sets.select("id", "registers"), "id"), docs, percent, block)
     final = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
 
-    classes = sets.join(final, "id", "left").select("digest", F.coalesce("label", "id").alias("component_id"))
+    classes = sets.join(final, "id", "left").select("digest", F.coalesce("label", "id").alias("component_id"), F.col("row").alias("first_row"))
     component = F.coalesce("component_id", "doc_id")
     return (signed.join(classes, "digest", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
+            .select(F.when(~F.col("nameless"), F.col("doc_id")).alias("doc_id"), "n_shingles", component.alias("component_id"),
+                    ((component == F.col("doc_id")) & (~F.col("nameless") | (F.coalesce("first_row", "row") == F.col("row")))).alias("kept")))

@@ -55,6 +55,16 @@ def test_groups_equal_all_pairs(spark, seed, block, percent):
     assert {tuple(r) for r in near_copies(docs, percent, block).collect()} == _brute(texts, percent)
 
 
+def test_rows_without_an_id(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(60))
+    rows = [(None, text("a")), (7, text("a")), (8, text("a") + " tail"), (None, text("b")), (None, text("b")), (None, text("b") + " tail"), (None, None)]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.kept) for r in got if r.component_id == 7) == [(0, False), (7, True), (8, False)]
+    others = [r for r in got if r.component_id != 7]
+    assert len(others) == 4 and len({r.component_id for r in others}) == 2
+    assert sorted((r.n_shingles > 0, r.kept) for r in others) == [(False, True), (True, False), (True, False), (True, True)]
+
+
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
