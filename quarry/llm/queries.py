@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.alignment import aligned_documents
 from quarry.llm.exact_copies import exact_copies
 from quarry.llm.fertility import fertility_rules
 from quarry.llm.licenses import license_notices
@@ -21,8 +22,9 @@ from quarry.llm.mixing import mix_sources
 from quarry.llm.near_copies import near_copies
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality_model import quality_scores
+from quarry.llm.sharding import shard_records
 from quarry.llm.token_files import read_token_files, write_token_files
-from quarry.session import work_dir
+from quarry.session import pin, work_dir
 
 
 def vocabulary(name: str) -> str:
@@ -89,3 +91,21 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How often each document enters the mix of sources, and the words it brings."""
     return mix_sources(_documents(spark, tables)).select("doc_id", "size", "source_size", "target", "taken", F.col("repeats"))
+
+
+def vocabulary_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two public vocabularies lie on each other in every document."""
+    return aligned_documents(_documents(spark, tables), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes; copies of a text lie together.
+
+    A document's size is its text in UTF-8 and eight bytes for its id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = pin(_documents(spark, tables).select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                                                F.xxhash64(text).alias("text_key")))
+    return (shard_records(rows, 24, F.col("text_key"), F.col("size"))
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
+                    F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
