@@ -81,7 +81,7 @@ def _fit(values: np.ndarray, wide: int) -> np.ndarray:
     return np.concatenate([values[:wide], np.zeros((max(0, wide - len(values)), *values.shape[1:]))])
 
 
-def best_in_windows(rows: DataFrame, anchors: DataFrame, keep: int, same: bool, anchors_per_block: int = 4096) -> DataFrame:
+def best_in_windows(rows: DataFrame, anchors: DataFrame, keep: int, same: bool, anchors_per_block: int = 4096, rows_per_group: int = 8192) -> DataFrame:
     """``anchor_id, window, other_id, score``: an anchor's best rows in each of its score windows.
 
     ``rows`` (``id, label, vector``) and ``anchors`` (these and ``windows``, the
@@ -90,7 +90,7 @@ def best_in_windows(rows: DataFrame, anchors: DataFrame, keep: int, same: bool,
     """
     spark = rows.sparkSession
     blocks = max(1, -(-anchors.count() // anchors_per_block))
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // rows_per_group)))
     place = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     dealt = (anchors.select(place(blocks).alias("block"), every(groups).alias("group"), F.lit(0).alias("kind"), "id", "label", "vector", "windows")
