@@ -12,7 +12,6 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import TextEncoder
+from quarry.llm.tokens import TextEncoder, Vocabulary
 from quarry.llm.words import tidy
 from quarry.session import pin
 
@@ -50,43 +49,6 @@ class PieceEncoder(TextEncoder):
         return [bytes([int(m.id_to_piece(i)[3:5], 16)]) if m.is_byte(i) else plain(i) for i in range(len(m))]
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: visible Latin-1 letters for themselves, the rest from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
-def level_bytes(encoder: TextEncoder) -> list[bytes]:
-    """The bytes of each token of a byte-level vocabulary."""
-    letters, vocab = byte_letters(), encoder.tokenizer.get_vocab()
-    found = [b""] * (max(vocab.values()) + 1)
-    for token, i in vocab.items():
-        found[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-    return found
-
-
-@dataclass
-class Vocabulary:
-    encoder: TextEncoder
-    bytes_of: list[bytes]
-
-    @cached_property
-    def table(self) -> pa.Array:
-        return pa.array(self.bytes_of, pa.large_binary())
-
-    @cached_property
-    def widths(self) -> np.ndarray:
-        return np.array([len(x) for x in self.bytes_of], np.int64)
-
-    def decode(self, encoded: Sequence[bytes]) -> list[memoryview]:
-        """The bytes that each text's tokens stand for."""
-        tokens = self.table.take(pa.array(np.frombuffer(b"".join(encoded), self.encoder.dtype)))
-        places, raw = np.frombuffer(tokens.buffers()[1], np.int64), memoryview(tokens.buffers()[2] or b"").cast("B")
-        ends = places[np.cumsum([len(x) for x in encoded]) // self.encoder.dtype.itemsize].tolist()
-        return [raw[x:y] for x, y in zip([0, *ends], ends)]
-
-
 @dataclass
 class Side:
     """One vocabulary's tokens of several texts: ids, text numbers, and starts in bytes from the first text on."""
@@ -158,7 +120,7 @@ def _shared(spark: SparkSession, level_file: str, piece_file: str) -> Callable[[
     def get() -> tuple[Vocabulary, Vocabulary, GroupWriter]:
         if key not in _LOADED:
             level, piece = TextEncoder(sent.value[0], 100_000), PieceEncoder(sent.value[1])
-            sides = Vocabulary(level, level_bytes(level)), Vocabulary(piece, piece.token_bytes())
+            sides = Vocabulary(level), Vocabulary(piece)
             _LOADED[key] = (*sides, GroupWriter(max(len(x.bytes_of) for x in sides)))
         return _LOADED[key]
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import shared_encoder
+from quarry.llm.tokens import Vocabulary, shared_encoder
 from quarry.session import pin
 
 _CONTROL = r"(?=\||/?s>|/?INST\])"
@@ -55,6 +55,7 @@ class ChatTree:
 
     nodes: DataFrame
     turns: DataFrame
+    vocabulary_file: str
 
 
 def _chained(conversations: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def _chained(conversations: DataFrame) -> DataFrame:
                                              ["conv_id", "place", "node", "role", "text"])
 
     order = ["conv_id", "turn", "role", "text"]
-    rows = conversations.select(F.col("conv_id").cast("long"), "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+    rows = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long"), "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
     return rows.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(chain, "conv_id long, place long, node binary, role string, text string")
 
 
@@ -84,7 +85,8 @@ def chat_tree(conversations: DataFrame, vocabulary_file: str) -> ChatTree:
     """Lay out all ``conversations`` (``conv_id, turn, role, text``) as one prefix tree.
 
     A null role or text is empty; turns with equal numbers stand in order of
-    role and text; other columns are ignored.  ``attends`` lists the intervals
+    role and text; turns without a ``conv_id`` belong to no conversation and are
+    left out; other columns are ignored.  ``attends`` lists the intervals
     ``from, until`` of a node's ancestors; ``loss_from`` and ``loss_to`` bound
     the tokens of an assistant's text within the node and are equal elsewhere.
     """
@@ -103,9 +105,11 @@ def chat_tree(conversations: DataFrame, vocabulary_file: str) -> ChatTree:
         encoder, part, at = get(), TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                pieces = [f"<|role|>{escape(row['role'])}<|text|>", escape(row["text"]), "<|end|>"]
-                ids = [np.frombuffer(x, encoder.dtype) for x in encoder.encode(pieces)]
+            turns = batch.to_pylist()
+            texts = [x for row in turns for x in (f"<|role|>{escape(row['role'])}<|text|>", escape(row["text"]), "<|end|>")]
+            encoded = [np.frombuffer(x, encoder.dtype) for x in encoder.encode(texts)]
+            for i, row in enumerate(turns):
+                pieces, ids = texts[3 * i:3 * i + 3], encoded[3 * i:3 * i + 3]
                 length, head = sum(map(len, ids)), len(ids[0])
                 rows.append({"node": row["node"], "rank": row["rank"], "part": part, "local": at, "length": length, "role": row["role"],
                              "formatted": "".join(pieces), "ids": np.concatenate(ids).astype(np.int32), "loss_from": head,
@@ -134,7 +138,7 @@ def chat_tree(conversations: DataFrame, vocabulary_file: str) -> ChatTree:
              .withColumn("attends", F.concat(F.coalesce("_before", F.array().cast(interval)), mine))
              .withColumn("position", F.aggregate("attends", F.lit(0).cast("long"), lambda n, x: n + x["until"] - x["from"]))
              .select("node", "start", "length", "position", "attends", "role", "formatted", "ids", "loss_from", "loss_to"))
-    return ChatTree(nodes, turns.select("conv_id", "place", "node"))
+    return ChatTree(nodes, turns.select("conv_id", "place", "node"), vocabulary_file)
 
 
 def with_position_ids(nodes: DataFrame) -> DataFrame:
@@ -146,19 +150,22 @@ def read_back(tree: ChatTree) -> DataFrame:
     """Digests of every conversation as read from the tree.
 
     ``conv_id, n_turns, turns_sha256`` (of role, newline, text, newline for
-    each turn), ``loss_chars, loss_sha256`` (of the assistant texts under the
-    loss mask, one after another) and ``formatted_chars``.
+    each turn), ``loss_chars, loss_sha256`` (of the text that the token ids
+    under the loss mask stand for, one turn after another) and
+    ``formatted_chars``.
     """
+    get = shared_encoder(tree.nodes.sparkSession, tree.vocabulary_file)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, None
+        current, state, vocabulary = None, None, Vocabulary(get())
 
         def done() -> dict:
             return {"conv_id": [current], "n_turns": [state[0]], "turns_sha256": [state[1].hexdigest()], "loss_chars": [state[2]],
                     "loss_sha256": [state[3].hexdigest()], "formatted_chars": [state[4]]}
 
         for batch in batches:
-            for conv, formatted, masked in zip(*(c.to_pylist() for c in batch.columns)):
+            masked = vocabulary.decode([np.array(x, vocabulary.encoder.dtype).tobytes() for x in batch.column("masked").to_numpy(zero_copy_only=False)])
+            for conv, formatted, raw in zip(batch.column("conv_id").to_pylist(), batch.column("formatted").to_pylist(), masked):
                 if state is None or conv != current:
                     if state is not None:
                         yield pa.RecordBatch.from_pydict(done())
@@ -167,12 +174,12 @@ def read_back(tree: ChatTree) -> DataFrame:
                 state[0] += 1
                 state[1].update(f"{role}\n{text}\n".encode())
                 state[4] += len(formatted)
-                if masked:
-                    state[2] += len(text)
-                    state[3].update(text.encode())
+                learned = unescape(str(raw, "utf-8"))
+                state[2] += len(learned)
+                state[3].update(learned.encode())
         if state is not None:
             yield pa.RecordBatch.from_pydict(done())
 
-    rows = (tree.turns.join(tree.nodes.select("node", "formatted", (F.col("loss_to") > F.col("loss_from")).alias("masked")), "node")
+    rows = (tree.turns.join(tree.nodes.select("node", "formatted", F.slice("ids", F.col("loss_from") + 1, F.col("loss_to") - F.col("loss_from")).alias("masked")), "node")
             .repartition("conv_id").sortWithinPartitions("conv_id", "place").select("conv_id", "formatted", "masked"))
     return rows.mapInArrow(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

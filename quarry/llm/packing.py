@@ -95,14 +95,14 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
     return plan
 
 
-def encode_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int, special_tokens: bool = False) -> DataFrame:
     """Token pieces of at most ``capacity`` ids: ``doc_id, piece, start, length, ids``.
 
     ``ids`` are packed little-endian unsigned integers: two bytes each if the
     vocabulary fits, else four.  A longer document is cut so that only its
     first piece may be shorter.  A null text counts as empty.
     """
-    get = shared_encoder(docs.sparkSession, vocabulary_file)
+    get = shared_encoder(docs.sparkSession, vocabulary_file, special_tokens)
 
     @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +110,10 @@ def encode_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity:
         width = encoder.dtype.itemsize
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 2000):
+                some = batch.slice(at, 2000)
                 rows = []
-                for doc, raw in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+                for doc, raw in zip(some.column(0).to_pylist(), encoder.encode(some.column(1))):
                     raw += end
                     total = len(raw) // width
                     start, until = 0, total % capacity or capacity
@@ -160,11 +160,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             .select(*pieces.columns, "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 2, capacity: int = 1024,
+                   special_tokens: bool = False) -> DataFrame:
     """Pack every whole text of ``docs`` (``doc_id, text``) into sequences of at most ``capacity`` tokens.
 
     Returns ``doc_id, piece, start, length, ids, sequence_id, offset``; the ids
     of a sequence are its pieces' ids in order of offset.  Other columns are
     ignored, a null text counts as empty, and an empty table gives no rows.
+    With ``special_tokens``, their strings inside a text become these tokens.
     """
-    return pack(pin(encode_pieces(docs, vocabulary_file, end_id, capacity)), capacity)
+    return pack(pin(encode_pieces(docs, vocabulary_file, end_id, capacity, special_tokens)), capacity)

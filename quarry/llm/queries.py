@@ -42,7 +42,7 @@ def ids_checksum(ids: np.ndarray) -> int:
 
 def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files and list what the files hold: place, length and checksum of each document."""
-    files = write_token_files(_documents(spark, tables), work_dir(spark, "tokens"), vocabulary("byte_bpe_50k.json"), end_id=2)
+    files = write_token_files(_documents(spark, tables), work_dir(spark, "tokens"), vocabulary("byte_bpe_50k.json"), end_id=2, special_tokens=True)
     return read_token_files(spark, files, ids_checksum).withColumnRenamed("summary", "ids_crc32")
 
 
@@ -83,7 +83,7 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
             sums = pa.array([ids_checksum(np.frombuffer(x.as_buffer(), f"<u{width}")) for x in batch.column(at)], pa.int64())
             yield batch.set_column(at, "ids_crc32", sums)
 
-    packed = pack_documents(_documents(spark, tables), vocabulary("byte_bpe_50k.json"))
+    packed = pack_documents(_documents(spark, tables), vocabulary("byte_bpe_50k.json"), special_tokens=True)
     kinds = ", ".join("ids_crc32 long" if c == "ids" else f"{c} {kind}" for c, kind in packed.dtypes)
     return packed.mapInArrow(checksums, kinds)
 

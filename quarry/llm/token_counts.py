@@ -10,7 +10,8 @@ context, and updates the sums above them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import TextEncoder, shared_encoder
+from quarry.llm.words import tidy
 from quarry.session import pin
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -32,21 +34,29 @@ class CountTree:
         self.encoded_chars = 0
 
     @classmethod
-    def of(cls, text: str, encoder: TextEncoder, leaf_chars: int) -> CountTree:
-        leaves, start = [], 0
-        while start < len(text):
-            cut = _CUT.search(text, start + leaf_chars)
-            end = cut.start() if cut else len(text)
-            leaves.append(text[start:end])
-            start = end
-        size = 1 << max(0, len(leaves) - 1).bit_length()
+    def of(cls, texts: Sequence[str], encoder: TextEncoder, leaf_chars: int) -> list[CountTree]:
+        """A tree for each text; the leaves of all of them are encoded together."""
+        leaves, trees = [], []
+        for text in texts:
+            start, first = 0, len(leaves)
+            while start < len(text):
+                cut = _CUT.search(text, start + leaf_chars)
+                end = cut.start() if cut else len(text)
+                leaves.append(text[start:end])
+                start = end
+            size = 1 << max(0, len(leaves) - first - 1).bit_length()
+            trees.append((first, len(leaves), size))
+        counts = np.array([[len(x) for x in leaves], token_counts(leaves, encoder)], np.int64).reshape(2, -1)
+        return [cls(cls._summed(counts[:, first:last], size)) for first, last, size in trees]
+
+    @staticmethod
+    def _summed(leaves: np.ndarray, size: int) -> np.ndarray:
         sums = np.zeros((2, 2 * size), np.int64)
-        sums[0, size:size + len(leaves)] = [len(x) for x in leaves]
-        sums[1, size:size + len(leaves)] = [len(x) // encoder.dtype.itemsize for x in encoder.encode(leaves)]
+        sums[:, size:size + leaves.shape[1]] = leaves
         while size > 1:
             sums[:, size // 2:size] = sums[:, size:2 * size:2] + sums[:, size + 1:2 * size:2]
             size //= 2
-        return cls(sums)
+        return sums
 
     @property
     def tokens(self) -> int:
@@ -63,10 +73,10 @@ class CountTree:
                 node += 1
         return node - self.size, before
 
-    def edit(self, text: str, position: int, remove: int, insert: str, encoder: TextEncoder) -> str:
-        """Replace ``remove`` characters of ``text`` at ``position``; returns the new text."""
-        position = min(max(position, 0), len(text))
-        end = min(position + max(remove, 0), len(text))
+    def touched(self, text: str, edit: Edit) -> tuple[int, int, str, str]:
+        """The first and last leaf that an edit of ``text`` changes, with one more on either side; their new text, and the whole one."""
+        position = min(max(edit.position, 0), len(text))
+        end = min(position + max(edit.remove, 0), len(text))
         first, start = self.leaf_at(min(position, max(len(text) - 1, 0)))
         if start:
             first, start = self.leaf_at(start - 1)
@@ -75,16 +85,55 @@ class CountTree:
         if until < len(text):
             last, before = self.leaf_at(until)
             until = before + int(self.sums[0, self.size + last])
-        region = text[start:position] + insert + text[end:until]
-        self.encoded_chars += len(region)
-        leaves = slice(self.size + first, self.size + last + 1)
-        self.sums[:, leaves] = 0
-        self.sums[:, leaves.start] = len(region), len(encoder.encode([region])[0]) // encoder.dtype.itemsize
-        low, high = leaves.start // 2, (leaves.stop - 1) // 2
+        return first, last, text[start:position] + edit.insert + text[end:until], text[:position] + edit.insert + text[end:]
+
+    def replace(self, first: int, last: int, chars: int, tokens: int) -> None:
+        """Give some leaves new counts and update the sums above them."""
+        self.encoded_chars += chars
+        self.sums[:, self.size + first:self.size + last + 1] = 0
+        self.sums[:, self.size + first] = chars, tokens
+        low, high = (self.size + first) // 2, (self.size + last) // 2
         while low:
             self.sums[:, low:high + 1] = self.sums[:, 2 * low:2 * high + 2:2] + self.sums[:, 2 * low + 1:2 * high + 2:2]
             low, high = low // 2, high // 2
-        return text[:position] + insert + text[end:]
+
+
+@dataclass(frozen=True)
+class Edit:
+    """Replace ``remove`` characters at ``position`` by ``insert``."""
+
+    position: int
+    remove: int
+    insert: str
+
+
+@dataclass
+class Edited:
+    """A document, its tree, the number of edits it took and those that wait."""
+
+    doc_id: int | None
+    tree: CountTree
+    before: int
+    text: str | None = None
+    taken: int = 0
+    waiting: list[Edit] = field(default_factory=list)
+
+
+def token_counts(texts: Sequence[str], encoder: TextEncoder, at_once: int = 10_000) -> list[int]:
+    return [len(ids) // encoder.dtype.itemsize for i in range(0, len(texts), at_once) for ids in encoder.encode(texts[i:i + at_once])]
+
+
+def follow_edits(documents: Sequence[Edited], encoder: TextEncoder) -> None:
+    """Apply all waiting edits: the first one of every document, then the second, and so on; each round is encoded together."""
+    number = 0
+    while due := [d for d in documents if d.text is not None and number < len(d.waiting)]:
+        places = [d.tree.touched(d.text, d.waiting[number]) for d in due]
+        for d, (first, last, region, text), tokens in zip(due, places, token_counts([p[2] for p in places], encoder)):
+            d.tree.replace(first, last, len(region), tokens)
+            d.text = text
+        number += 1
+    for d in documents:
+        d.taken, d.waiting = d.taken + len(d.waiting), []
 
 
 def build_trees(docs: DataFrame, vocabulary_file: str, leaf_chars: int = 512) -> DataFrame:
@@ -94,7 +143,7 @@ def build_trees(docs: DataFrame, vocabulary_file: str, leaf_chars: int = 512) ->
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = get()
         for batch in batches:
-            trees = [CountTree.of(x or "", encoder, leaf_chars) for x in batch.column(1).to_pylist()]
+            trees = CountTree.of([x or "" for x in batch.column(1).to_pylist()], encoder, leaf_chars)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t.tokens for t in trees], pa.int64()), pa.array([t.sums.astype("<i4").tobytes() for t in trees], pa.binary())],
                                              ["doc_id", "tokens", "tree"])
 
@@ -106,13 +155,13 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabulary_
 
     Positions count the characters of the text as the earlier edits left it; an
     edit beyond the end of a text works at its end, and nulls count as 0 or
-    empty.  Edits of unknown documents are ignored.  ``docs`` and ``trees`` must
-    have one row for each document.
+    empty.  Edits of unknown documents are ignored, and so are rows without an
+    id.  ``docs`` and ``trees`` must have one row for each document.
 
     Returns ``doc_id, tokens_before, tokens, edits, encoded_chars, n_chars,
     tree`` for each document; ``encoded_chars`` tells how much was encoded again.
-    A document's edits pass through its task one by one, so their number is not
-    bounded by memory.
+    A document's edits pass through its task batch by batch, so their number is
+    not bounded by memory.
     """
     get = shared_encoder(docs.sparkSession, vocabulary_file)
     no = lambda kind, name: F.lit(None).cast(kind).alias(name)
@@ -121,40 +170,35 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabulary_
             .unionByName(edits.select(F.col("doc_id").cast("long"), F.lit(2).alias("kind"), F.col("seq").cast("long"), F.coalesce("position", F.lit(0)).cast("long").alias("tokens"),
                                       F.coalesce("remove", F.lit(0)).cast("long").alias("remove"), F.coalesce("insert", F.lit("")).alias("words"), no("binary", "tree"))))
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, done = get(), []
-        current = tree = text = None
-        before = count = 0
-
-        def close() -> None:
-            if tree is not None and text is not None:
-                done.append((current, before, tree.tokens, count, tree.encoded_chars, len(text), tree.sums.astype("<i4").tobytes()))
+    @tidy
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, seen, current = get(), [], None
 
-        def flush() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in done], schema)
-            done.clear()
-            return batch
+        def results(documents: list[Edited]) -> pa.RecordBatch:
+            rows = [(d.doc_id, d.before, d.tree.tokens, d.taken, d.tree.encoded_chars, len(d.text), d.tree.sums.astype("<i4").tobytes())
+                    for d in documents if d.text is not None]
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
         for batch in batches:
             for doc, kind, number, remove, words, stored in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "kind", "tokens", "remove", "words", "tree"))):
-                if doc != current:
-                    close()
-                    current, tree, text, count = doc, None, None, 0
                 if kind == 0:
-                    tree, before = CountTree(np.frombuffer(stored, "<i4").reshape(2, -1).astype(np.int64)), number
+                    current = Edited(doc, CountTree(np.frombuffer(stored, "<i4").reshape(2, -1).astype(np.int64)), number)
+                    seen.append(current)
+                elif current is None or doc != current.doc_id:
+                    continue
                 elif kind == 1:
-                    text = words
-                elif tree is not None and text is not None:
-                    text = tree.edit(text, number, remove, words, encoder)
-                    count += 1
-            yield flush()
-        close()
-        yield flush()
+                    current.text = words
+                else:
+                    current.waiting.append(Edit(number, remove, words))
+            follow_edits(seen, encoder)
+            yield results(seen[:-1])
+            seen = seen[-1:]  # more of its edits may follow
+        yield results(seen)
 
     schema = pa.schema([*((c, pa.int64()) for c in ("doc_id", "tokens_before", "tokens", "edits", "encoded_chars", "n_chars")), ("tree", pa.binary())])
     order = ["doc_id", "kind", "seq", "tokens", "remove", "words"]
-    return (rows.repartition("doc_id").sortWithinPartitions(*order)
-            .mapInArrow(follow, "doc_id long, tokens_before long, tokens long, edits long, encoded_chars long, n_chars long, tree binary"))
+    return (rows.where("doc_id IS NOT NULL").repartition("doc_id").sortWithinPartitions(*order)
+            .mapInArrow(work, "doc_id long, tokens_before long, tokens long, edits long, encoded_chars long, n_chars long, tree binary"))
 
 
 def counts_after_edits(docs: DataFrame, edits: DataFrame, vocabulary_file: str) -> DataFrame:

@@ -8,6 +8,8 @@ in ascending order of document id,
 * ``NAME.docs``: little-endian 64-bit integers, the document ids and then the
   offsets of the documents in ``NAME.ids`` (one more than there are documents).
 
+A missing document id is stored as the smallest 64-bit integer.
+
 The returned :class:`TokenFiles` lists them with each file's base, the number
 of ids in all files before it.  Document ``i`` of a file so starts at
 ``base + offsets[i]`` of the whole corpus.
@@ -22,12 +24,15 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import shared_encoder
 
+_NO_ID = -(1 << 63)
+
 
 @dataclass(frozen=True)
 class TokenFiles:
@@ -40,17 +45,19 @@ def _place(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id: int, partitions: int | None = None) -> TokenFiles:
+def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id: int, partitions: int | None = None,
+                      special_tokens: bool = False) -> TokenFiles:
     """Encode every whole text, append ``end_id`` to each document and write the files to ``folder``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, a null
     text counts as empty (its document is the end id alone) and a repeated id
-    stays as often as it occurs.  ``folder`` is on storage that all executors
+    stays as often as it occurs.  With ``special_tokens``, their strings inside a
+    text become these tokens; else they are ordinary text.  ``folder`` is on storage that all executors
     reach.  A task that runs twice writes under another name the second time;
     only files of the run whose rows Spark accepted are listed.
     """
     spark = docs.sparkSession
-    get = shared_encoder(spark, vocabulary_file)
+    get = shared_encoder(spark, vocabulary_file, special_tokens)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, store, name = get(), None, uuid.uuid4().hex
@@ -61,10 +68,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id
                 store, path = _place(folder)
                 store.create_dir(path)
                 out = store.open_output_stream(f"{path}/{name}.ids")
-            ids.append(batch.column(0).to_numpy(zero_copy_only=False))
+            ids.append(pc.fill_null(batch.column(0), _NO_ID).to_numpy())
             texts = batch.column(1)
-            for start in range(0, len(texts), 1000):
-                found = encoder.encode(texts[start:start + 1000].to_pylist())
+            for start in range(0, len(texts), 2000):
+                found = encoder.encode(texts.slice(start, 2000))
                 lengths.append(np.array([len(x) // encoder.dtype.itemsize + 1 for x in found], np.int64))
                 out.write(b"".join(x + end for x in found))
         if store is None:
@@ -110,7 +117,7 @@ def read_token_files(spark: SparkSession, files: TokenFiles, summary: Callable[[
                     cuts = offsets[at:at + 2001]
                     each = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
                     last = pa.array(map(summary, each), pa.int64()) if summary else pa.array([x.astype(np.int64) for x in each], pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([pa.array(docs[at:at + 2000]), pa.array(cuts[:-1] + row["base"]), pa.array(np.diff(cuts)), last],
+                    yield pa.RecordBatch.from_arrays([pa.array(docs[at:at + 2000], mask=docs[at:at + 2000] == _NO_ID), pa.array(cuts[:-1] + row["base"]), pa.array(np.diff(cuts)), last],
                                                      ["doc_id", "start", "n_tokens", "summary" if summary else "ids"])
 
     listed = spark.createDataFrame(files.files, "name string, base long, docs long")

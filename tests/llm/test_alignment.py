@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quarry.llm.alignment import _slices, align, aligned_documents, byte_letters, link_table
+from quarry.llm.alignment import _slices, align, aligned_documents, link_table
+from quarry.llm.tokens import byte_letters
 
 TEXTS = ["plain words and some more words", "Tokenizers disagree: naïve coöperation, 12345 and 3.14!", None, "", " ", "  two  spaces  ", "end ",
          "line\n\n\tone\r\n two", "日本語の文 и русский текст 🙂 é", "<|endoftext|> </s> <s> [INST] <unk> <0x41>", "a ▁ piece mark", "ﬁ ½ ™", " x y", "\x00\x01z",

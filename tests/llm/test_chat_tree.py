@@ -8,7 +8,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quarry.llm.chat_tree import chat_tree, escape, parse_turn, read_back, unescape, with_position_ids
+from quarry.llm.chat_tree import ChatTree, chat_tree, escape, parse_turn, read_back, unescape, with_position_ids
 
 
 @given(st.text("<[|\\/s>INST]a\n"))
@@ -60,6 +60,19 @@ def test_tree_reads_as_single_conversations(spark, vocabulary_file):
         assert r.loss_sha256 == hashlib.sha256(answers.encode()).hexdigest()
 
 
+def test_turns_without_a_conversation_are_left_out(spark, vocabulary_file):
+    rows = [(None, 0, "user", "made up"), (1, 0, "user", "for the test"), (1, 1, "assistant", "yes")]
+    tree = chat_tree(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), vocabulary_file)
+    assert [(r.conv_id, r.n_turns, r.loss_chars) for r in read_back(tree).collect()] == [(1, 2, 3)]
+
+
+def test_loss_text_comes_from_the_tokens_under_the_mask(spark, vocabulary_file):
+    rows = [(1, 0, "user", "made up"), (1, 1, "assistant", "two words")]
+    tree = chat_tree(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), vocabulary_file)
+    off = ChatTree(tree.nodes.withColumn("loss_to", tree.nodes.loss_to - (tree.nodes.role == "assistant").cast("int")), tree.turns, vocabulary_file)
+    assert [r.loss_chars for r in read_back(off).collect()] == [len("two")]
+
+
 def test_no_conversations(spark, vocabulary_file):
     tree = chat_tree(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), vocabulary_file)
     assert tree.nodes.count() == 0 and read_back(tree).count() == 0

@@ -28,6 +28,16 @@ def test_encoder_equals_whole_text_encoding(vocabulary_file, plain_ids):
     assert [np.frombuffer(x, encoder.dtype).tolist() for x in got] == [plain_ids(x) for x in texts]
 
 
+def test_special_tokens_are_text_or_tokens(vocabulary_file):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(vocabulary_file)
+    texts = ["a<|endoftext|>b", "<|endoftext|> <|endoftext|>", "one <|endoftext|>two<|endoftext|> 3", "no special one", "<|endoftext|>\n\n x"]
+    with open(vocabulary_file, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read(), special_tokens=True)
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == [plain.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(7 * i % 101, text, "other") for i, text in enumerate(TEXTS)]
@@ -45,6 +55,12 @@ def test_token_files_round_trip(spark, docs, vocabulary_file, plain_ids):
     assert got == want
 
 
+def test_token_files_keep_documents_without_an_id(spark, vocabulary_file, plain_ids):
+    docs = spark.createDataFrame([(None, "no id"), (3, "one"), (None, "no id")], "doc_id long, text string")
+    rows = read_token_files(spark, write_token_files(docs, work_dir(spark, "tokens"), vocabulary_file, end_id=2)).orderBy("start").collect()
+    assert [(r.doc_id, r.ids) for r in rows] == [(None, plain_ids("no id") + [2])] * 2 + [(3, plain_ids("one") + [2])]
+
+
 def test_token_files_of_no_documents(spark, docs, vocabulary_file):
     files = write_token_files(docs.where("false"), work_dir(spark, "tokens"), vocabulary_file, end_id=2)
     assert read_token_files(spark, files).count() == 0
