@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +38,30 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
+_SHARED: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, so that they find it wherever the job was started from.
+
+    Does nothing the second time in an application.  The archive lies among
+    the files that Spark serves to its executors and removes at its end.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHARED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), f"{os.path.basename(package)}.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHARED.add(sc.applicationId)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
