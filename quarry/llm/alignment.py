@@ -127,8 +127,8 @@ def _shared(spark: SparkSession, level_file: str, piece_file: str) -> Callable[[
     return get
 
 
-def _slices(texts: pa.Array, rows: int = 1000, size: int = 4 << 20) -> Iterator[pa.Array]:
-    """Neighbouring texts of some megabytes together; a longer text stands alone."""
+def _slices(texts: pa.Array, rows: int = 500, size: int = 2 << 20) -> Iterator[pa.Array]:
+    """Neighbouring texts of up to two megabytes together; a longer text stands alone."""
     start = total = 0
     for i, n in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
         if i > start and (i - start == rows or total + n > size):

@@ -89,8 +89,8 @@ def exact_copies(docs: DataFrame, slot_size: int = 20_000) -> DataFrame:
     counts as empty.  Returns a row for each row of ``docs``: ``doc_id,
     keep_id, group_size, kept, text_sha256`` (of the text without white space).
     Of a group, the longest original text stays, of equally long ones that
-    with the smallest id.  Rows that repeat an id share its verdict, and each
-    counts in ``group_size``.
+    with the smallest id.  Rows that repeat an id, or have none, share its
+    verdict, and each counts in ``group_size``; an id goes before none.
 
     ``slot_size`` is the number of fingerprints that a filter slot holds on
     average, whatever the size of the corpus.
@@ -98,12 +98,12 @@ def exact_copies(docs: DataFrame, slot_size: int = 20_000) -> DataFrame:
     signed = pin(_normalised(docs, with_text=False))
     bits = max(6, (signed.count() // slot_size).bit_length())
     repeated = repeated_fingerprints(signed.select("fingerprint"), bits)
-    suspects = signed.join(repeated.select("fingerprint"), "fingerprint", "left_semi").select("doc_id", "fingerprint").distinct()
     # Texts whose fingerprint is unique have no copy. The others are compared byte by byte, as grouping keys.
-    groups = (texts_of(_normalised(docs, with_text=True), pin(suspects), ["doc_id", "fingerprint"])
+    groups = (texts_of(_normalised(docs, with_text=True), pin(repeated.select("fingerprint")), ["fingerprint"])
               .groupBy("digest", "bare")
               .agg(F.max(F.struct("chars", (-F.col("doc_id")).alias("least"))).alias("best"), F.count(F.lit(1)).alias("group_size"))
               .select("digest", (-F.col("best.least")).alias("keep_id"), "group_size"))
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return (signed.join(groups, "digest", "left")
-            .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                    (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")))
+            .select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+                    keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")))

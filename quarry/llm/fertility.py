@@ -149,16 +149,17 @@ def fertility_rules(docs: DataFrame, model_file: str, bands: Bands = Bands()) ->
     good = rows.where("NOT base_failed")
     middle = lambda c, name: F.percentile_approx(c, 0.5, 10_000).alias(name)
     names = ("chars_per_token", "token_entropy", "byte_share")
+    # One row for each language, here and in the usual deviations.
     medians = good.groupBy("language").agg(*[middle(c, f"_{c}") for c in names])
     below = {"chars_per_token": (F.col("_chars_per_token") - F.col("chars_per_token")) * F.sqrt("n_tokens"),
              "token_entropy": F.col("_token_entropy") - F.col("token_entropy"),
              "byte_share": F.col("byte_share") - F.col("_byte_share")}
     # The least usual deviation counted, so that a language with a handful of like texts has some room too.
     least = {"chars_per_token": 0.5, "token_entropy": 0.1, "byte_share": 0.005}
-    usual = good.join(medians, "language").groupBy("language").agg(*[middle(F.abs(x), f"_usual_{c}") for c, x in below.items()])
+    usual = good.join(F.broadcast(medians), "language").groupBy("language").agg(*[middle(F.abs(x), f"_usual_{c}") for c, x in below.items()])
     beyond = F.lit(False)
     for c, x in below.items():
         beyond = beyond | (x > getattr(bands, c) * F.greatest(F.col(f"_usual_{c}"), F.lit(least[c])))
-    return (rows.join(medians.join(usual, "language"), "language", "left")
+    return (rows.join(F.broadcast(medians.join(usual, "language")), "language", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(beyond, F.lit(False)))
             .select("doc_id", *_COUNTS, "base_failed", "kept", "n_tokens", *names, "language"))

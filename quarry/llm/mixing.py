@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     starts = (buckets.withColumn("_before", F.coalesce(F.sum("_sum").over(in_source), F.lit(0)))
               .join(filled, "_source").withColumn("_border", border))
     placed = rows.join(starts, ["_source", "_bucket"])
-    one_by_one = Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    one_by_one = Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     inside = placed.where("_border").withColumn("_at", F.col("_before") + F.coalesce(F.sum("size").over(one_by_one), F.lit(0)))
     # Half a document beyond the border is nearer to the target than none of it.
     inside = inside.withColumn("_extra", F.col("_at") + F.col("size") / 2 <= F.col("_part")).drop("_at")

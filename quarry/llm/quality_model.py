@@ -136,8 +136,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, h
     """Score every text by a model of ``labels`` (``doc_id, quality``), trained without the held-out fifth.
 
     Returns ``doc_id, held_out, score, predicted`` for each row of ``docs``;
-    ``predicted`` is 1 from ``threshold`` on.  Only the text enters a score.
+    ``predicted`` is 1 from ``threshold`` on.  Only the text enters a score.  A row
+    without an id has no label and counts as held out.
     """
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
     return (score(docs, train(docs, known, how))
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
+            .select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(True)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))

@@ -24,7 +24,7 @@ from quarry.llm.packing import pack_documents
 from quarry.llm.quality_model import quality_scores
 from quarry.llm.sharding import shard_records
 from quarry.llm.token_files import read_token_files, write_token_files
-from quarry.session import pin, work_dir
+from quarry.session import pin, share_package, work_dir
 
 
 def vocabulary(name: str) -> str:
@@ -32,6 +32,7 @@ def vocabulary(name: str) -> str:
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 

@@ -30,6 +30,18 @@ def test_copies_equal_a_dictionary_of_texts(spark):
             assert tuple(got[i]) == want
 
 
+def test_copies_without_an_id_share_a_verdict(spark):
+    rows = [(None, "a longer copy  "), (4, "a longer copy"), (6, "alongercopy"), (None, "two"), (None, "tw o"), (None, "alone")]
+    got = sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert got == sorted([(None, None, 3, True), (4, None, 3, False), (6, None, 3, False), *[(None, None, 2, True)] * 2, (None, None, 1, True)], key=str)
+
+
+def test_the_mix_is_the_same_where_ids_are_missing(spark):
+    rows = [(None, "word " * (i % 17), "ab"[i % 5 == 0]) for i in range(400)]
+    mixes = [sorted(map(tuple, mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(n)).collect()), key=str) for n in (1, 7)]
+    assert mixes[0] == mixes[1]
+
+
 def test_fingerprints_that_share_a_slot_are_counted_apart(spark):
     values = [5, 5, 6, -1, -1, -1, -2, 2**62, 2**62 + 1]
     rows = spark.createDataFrame([(v,) for v in values], "fingerprint long").repartition(4)
