@@ -14,13 +14,15 @@ FACET_FIELDS = ("category", "tags")
 
 def facet_values(docs: DataFrame, keys: Sequence[str] = ("core",)) -> DataFrame:
     """``keys..., field, value``: each document's category and distinct tags, without nulls; values compare exactly."""
-    keys = list(keys)
-    cat = (docs.where(F.col("category").isNotNull())
-           .select(*keys, F.lit("category").alias("field"), F.col("category").alias("value")))
-    tags = (docs.select(*keys, F.explode(F.array_distinct("tags")).alias("value"))
-            .where(F.col("value").isNotNull())
-            .select(*keys, F.lit("tags").alias("field"), "value"))
-    return cat.unionByName(tags)
+    return docs.select(*keys, F.inline(_facets_of_document()))
+
+
+def _facets_of_document() -> Column:
+    """``field, value`` of every facet value of a document, so that one scan counts all fields."""
+    pair = lambda field: lambda x: F.struct(F.lit(field).alias("field"), x.alias("value"))
+    known = lambda values: F.filter(values, lambda x: x.isNotNull())
+    category = F.transform(known(F.array("category")), pair("category"))
+    return F.concat(category, F.transform(known(F.array_distinct(F.coalesce("tags", F.array().cast("array<string>")))), pair("tags")))
 
 
 def value_counts(docs: DataFrame, keys: Sequence[str] = ("core",)) -> DataFrame:
@@ -66,10 +68,12 @@ def approx_top_facets(docs: DataFrame, share: float = 0.0075, most: int = 2000,
     ``tracked``.  The cut at 0.75% sits between the 1% that must be reported
     and the 0.5% that must not.
     """
-    n = docs.groupBy("core").agg(F.count(F.lit(1)).alias("_n"))
-    values = facet_values(docs)
-    top = values.groupBy("core", "field").agg(F.expr(f"approx_top_k(value, {most}, {tracked})").alias("_top"))
-    return (top.select("core", "field", F.inline("_top").alias("value", "count")).join(F.broadcast(n), "core")
+    every = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("").alias("value")))  # counts the documents
+    values = docs.select("core", F.inline(F.concat(every, _facets_of_document())))
+    top = values.groupBy("core", "field").agg(F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k(value, {most}, {tracked})").alias("_top"))
+    # One row for each core and field.
+    per_core = top.groupBy("core").agg(F.sum(F.when(F.col("field").isNull(), F.col("_rows"))).alias("_n"), F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "_top"))).alias("_fields"))
+    return (per_core.select("core", "_n", F.inline("_fields")).select("core", "_n", "field", F.inline("_top").alias("value", "count"))
             .where(F.col("count") >= F.col("_n") * F.lit(share))
             .select("core", "field", "value", F.col("count").cast("double").alias("count_est")))
 

@@ -66,7 +66,7 @@ def _typed(name: str, kind: str) -> tuple[Column, Column]:
         val = F.expr(f"try_variant_get(_v, '$.{name}', 'boolean')")
     elif kind == "datetime":
         val = F.expr(f"try_cast(try_variant_get(_v, '$.{name}', 'string') as timestamp)")
-        ok = (st == "STRING") & val.isNotNull() & F.expr(f"try_variant_get(_v, '$.{name}', 'string')").rlike(_DATE_TIME)
+        ok = (st == "STRING") & val.isNotNull() & F.expr(f"try_variant_get(_v, '$.{name}', 'string')").rlike(DATE_TIME)
     elif kind == "strings":
         ok = st.isin("ARRAY<STRING>", "ARRAY<VOID>")
         val = F.expr(f"try_variant_get(_v, '$.{name}', 'array<string>')")
@@ -76,14 +76,17 @@ def _typed(name: str, kind: str) -> tuple[Column, Column]:
 
 
 #: A full ISO-8601 date and time. Spark's cast alone would also take "12:30" or "2024".
-_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
-def single_keys(doc: str = "doc") -> Column:
-    """The JSON text, or where an object repeats a key, the object with each key's last value."""
-    last = (f"to_json(map_from_entries(filter(map_entries(from_json({doc}, 'map<string,variant>')), (x, i) -> "
-            f"NOT exists(slice(map_entries(from_json({doc}, 'map<string,variant>')), i + 2, 1000000), y -> y.key = x.key))))")
-    return F.expr(f"CASE WHEN try_parse_json({doc}) IS NOT NULL THEN {doc} ELSE {last} END")
+def parsed_json(feed: DataFrame, name: str = "_v") -> DataFrame:
+    """Add the JSON value of column ``doc``; null where it is malformed.
+
+    An object that repeats a key keeps the last value, at every depth.  That is
+    a setting of the session, which this turns on.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return feed.withColumn(name, F.expr("try_parse_json(doc)"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``wrong_type`` (a non-null value of the wrong JSON type, nulled),
     ``unknown_keys`` and ``accepted`` (an object with a non-empty string id).
     """
-    v = feed.withColumn("_text", single_keys()).withColumn("_v", F.expr("try_parse_json(_text)"))
+    v = parsed_json(feed)
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     cols, wrong = [], F.lit(False)
     for name in DOC_FIELDS:
@@ -300,9 +303,9 @@ def feed_schema_drift(feed: DataFrame, declared_names: DataFrame) -> DataFrame:
 
     ``declared_names``: ``core, name`` from the (small, fixed) declarations table.
     """
-    objs = (feed.select("seq", "core", single_keys().alias("doc")).withColumn("_v", F.expr("try_parse_json(doc)"))
+    objs = (parsed_json(feed.select("seq", "core", "doc"))
             .where(F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))))
-    kv = objs.select("seq", "core", F.explode(F.from_json("doc", "map<string,variant>")).alias("key", "value"))
+    kv = objs.select("seq", "core", F.explode(F.from_json(F.to_json("_v"), "map<string,variant>")).alias("key", "value"))
     typed = kv.select("seq", "core", "key", json_type_name(F.expr("schema_of_variant(value)")).alias("t"))
     agg = (typed.groupBy("core", "key")
            .agg(F.count_distinct("seq").alias("rows"), F.array_sort(F.collect_set("t")).alias("types")))

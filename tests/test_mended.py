@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import fuzzy, ingest
 from quarry.operators.analysis import stop_set
+from quarry.operators.facets import approx_top_facets
 from quarry.operators.index import TextIndex
 from quarry.operators.scoring import relevance
+from quarry.plans.logs import parse_filter
 from quarry.session import work_dir
 from quarry.sources import snapshots
-from quarry.sources.tables import open_collection
+from quarry.sources.tables import FEED_SCHEMA, open_collection
 
 
 def test_stored_index_answers_like_a_fresh_one(spark, small_tables):
@@ -63,3 +66,24 @@ def test_long_words_are_matched_quickly_and_completely(spark):
 def test_stop_words_lose_white_space_of_any_kind(spark):
     terms = spark.createDataFrame([("The\t", "en"), (" of ", "en"), ("\n", "en")], "term string, lang string")
     assert {r.term for r in stop_set(terms).collect()} == {"the", "of"}
+
+
+def test_feed_takes_keys_repeated_at_any_depth(spark):
+    # A made-up feed row whose nested object and list repeat keys.
+    docs = ['{"id":"a","price":1,"specs":{"rpm":1,"rpm":2},"price":2.5}', '{"id":"b","tags":["x"],"ports":[{"n":1,"n":2}]}', '{"id":"c"']
+    feed = spark.createDataFrame([(i, "assets", None, d) for i, d in enumerate(docs)], FEED_SCHEMA)
+    rows = {r.id: r for r in ingest.parse_feed(feed).where("accepted").collect()}
+    assert sorted(rows) == ["a", "b"] and rows["a"].price == 2.5 and rows["b"].tags == ["x"]
+    drift = {r.key: (r.rows, r.types) for r in ingest.feed_schema_drift(feed, spark.createDataFrame([], "core string, name string")).collect()}
+    assert drift["price"] == (1, ["number"]) and drift["specs"] == (1, ["object"])
+
+
+def test_published_bounds_are_full_dates(spark):
+    texts = ["published:[2024-01-01T00:00:00Z TO *]", "published:[12:30 TO *]", "published:[2024 TO *]", "price:[1 TO *]"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_filter(F.col("t"))["ok"].alias("ok")).collect()
+    assert [r.ok for r in rows] == [True, False, False, True]
+
+
+def test_frequent_facets_read_the_collection_once(spark, small_tables):
+    plan = approx_top_facets(open_collection(spark, small_tables))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
