@@ -326,6 +326,12 @@ def refresh_collection_job(spark, tables):
     return _refreshed(spark, tables)
 
 
+def load_batches_job(spark, tables):
+    root = work_dir(spark, "collection")
+    refresh.create_named(open_collection(spark, tables), root)
+    return refresh.load_batches(root, read_table(spark, tables, "doc_batches"))
+
+
 def compact_index_job(spark, tables):
     return refresh.refreshed_index_summary(
         open_collection(spark, tables), read_table(spark, tables, "doc_batches"), read_table(spark, tables, "doc_feed"),

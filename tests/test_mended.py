@@ -33,15 +33,43 @@ def test_stored_index_answers_like_a_fresh_one(spark, small_tables):
 def test_second_of_two_writers_fails(spark, monkeypatch):
     root = work_dir(spark, "commits")
     snapshots.commit(spark, root, f"{root}/v-first")
-    seen = snapshots._all_names(spark, root)
+    seen = snapshots._numbers(spark, root)
     snapshots.commit(spark, root, f"{root}/v-second")
-    monkeypatch.setattr(snapshots, "_all_names", lambda *_: seen)  # a writer that looked before the other was done
+    monkeypatch.setattr(snapshots, "_numbers", lambda *_: seen)  # a writer that looked before the other was done
     with pytest.raises(RuntimeError):
         snapshots.commit(spark, root, f"{root}/v-third")
     monkeypatch.undo()
     assert snapshots.current(spark, root).endswith("v-second")
 
 
+def test_next_writer_succeeds_after_one_died(spark, monkeypatch):
+    root = work_dir(spark, "commits")
+    snapshots.commit(spark, root, f"{root}/v-first")
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    for step in ("write_text", "_fs"):  # before the draft of its commit is written, and before it gets its name
+        with monkeypatch.context() as m:
+            m.setattr(snapshots, step, die if step == "write_text" else _dies_at(snapshots._fs, 3))
+            with pytest.raises(KeyboardInterrupt):
+                snapshots.commit(spark, root, f"{root}/v-dead")
+        assert snapshots.current(spark, root).endswith("v-first")
+    assert snapshots.commit(spark, root, f"{root}/v-second", after=1) == 2
+    assert snapshots.current(spark, root).endswith("v-second")
+
+
+def _dies_at(work, call: int):
+    calls = iter(range(1, 100))
+
+    def step(*args):
+        if next(calls) == call:
+            raise KeyboardInterrupt
+        return work(*args)
+
+    return step
+
+
 def test_feed_takes_repeated_keys_and_only_full_dates(spark):
     docs = ['{"id":"x","id":"a","title":"one","title":"two"}', '{"id":"b","published":"12:30"}', '{"id":"c","published":"2024"}',
             '{"id":"d","published":"2024-05-06T07:08:09Z"}', '{"id":']

@@ -16,7 +16,7 @@ from quarry.operators.results import top_k, sort_order
 from quarry.operators.scoring import relevance
 from quarry.plans import refresh
 from quarry.session import work_dir
-from quarry.sources import snapshots
+from quarry.sources import buckets, snapshots
 from quarry.sources.tables import open_collection, read_table
 
 
@@ -51,6 +51,49 @@ def test_load_fails_if_another_came_between(spark, odd_tables, loaded, monkeypat
     assert snapshots.current(spark, root) == before
 
 
+def _loads_one_by_one(start: set, rows: list):
+    """Plain account of each batch; rows are (batch_id, seq, id, rest)."""
+    held, out = {i: None for i in start}, []
+    for number in sorted({r[0] for r in rows}):
+        mine = {r for r in rows if r[0] == number}
+        named = {r for r in mine if r[2] is not None}
+        best = {}
+        for r in named:
+            best[r[2]] = max(best.get(r[2], r), r)
+        fits = {i: r for i, r in best.items() if held.get(i) is None or r[1] >= held[i]}
+        added = len(set(fits) - set(held))
+        held |= {i: r[1] for i, r in fits.items()}
+        out.append((number, len(mine) - len(named), len(named) - len(fits), added, len(fits) - added, len(held)))
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_every_row_of_every_batch_is_accounted_for(spark, small_tables, odd_tables, which):
+    tables = small_tables if which == "small" else odd_tables
+    docs, batches = open_collection(spark, tables), read_table(spark, tables, "doc_batches")
+    rows = [(r.batch_id, r.seq, r.id, str(r)) for r in batches.collect()]
+    root = work_dir(spark, "named")
+    refresh.create_named(docs, root)
+    refresh.load_batches(root, batches.where("batch_id = 1"))
+    got = refresh.load_batches(root, batches)  # goes on where the first call stopped
+    assert [tuple(r) for r in got.collect()] == _loads_one_by_one({r.id for r in docs.select("id").collect()}, rows)
+    number = snapshots.current_number(spark, root)
+    assert refresh.load_batches(root, batches).collect() == got.collect() and snapshots.current_number(spark, root) == number
+    cols, want = spark_rows(ingest.ingest_table(docs, batches)[0])
+    assert spark_rows(refresh.open_named(spark, root).select(*cols))[1] == want
+
+
+def test_a_small_load_rewrites_only_its_buckets(spark, odd_tables):
+    docs, root = open_collection(spark, odd_tables), work_dir(spark, "named")
+    first = buckets.create(docs, root)
+    one = docs.limit(1).select(F.lit(9).cast("long").alias("batch_id"), F.lit(1).cast("long").alias("seq"), *docs.columns)
+    refresh.load_batches(root, one)
+    second = buckets.latest(spark, root)
+    changed = {b for b in first.folders if second.folders[b] != first.folders[b]}
+    assert len(changed) == 1 and len(first.folders) > 10
+    assert {r.id for r in second.read(spark).select("id").collect()} == {r.id for r in docs.select("id").collect()}
+
+
 def test_compacted_index_equals_a_fresh_one(spark, loaded):
     old, new, _ = loaded
     root = work_dir(spark, "index")
