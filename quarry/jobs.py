@@ -20,8 +20,8 @@ from quarry.functions.text import distinct_tokens
 from quarry.operators import analysis, facets, highlight as hl, index as ix, ingest, match, schema, similar
 from quarry.operators.results import page, post_filter, post_sort, rank_all, sort_order, top_k
 from quarry.operators import scoring
-from quarry.plans import logs, refresh, search as srch
-from quarry.session import pin, work_dir
+from quarry.plans import logs, query_strings, refresh, search as srch
+from quarry.session import pin, share_package, work_dir
 from quarry.sources.tables import open_collection, read_table, collection_scan
 
 # Example parameters of the jobs.
@@ -196,6 +196,11 @@ def search_job(spark, tables):
                        post=F.col("category") == "pump")
 
 
+def search_query_string_job(spark, tables):
+    query = 'title:treboba^2 OR (treboba AND "treboba mebosi"~2) OR (zionain -category:valve) OR tu?riz*^0.5'
+    return query_strings.search_query_string(_collection(spark, tables), CORE, query, "price:[10 TO *] AND NOT in_stock:false")
+
+
 def search_page_job(spark, tables):
     return srch.search_page(_collection(spark, tables), CORE, WORDS, FIELD, F.col("in_stock"), None, 10, 30)
 
@@ -376,10 +381,10 @@ def incremental_index_update_job(spark, tables):
 
 
 def more_like_this_job(spark, tables):
-    c = _collection(spark, tables)
-    seeds = top_k(scoring.relevance(c.index, CORE, FIELD, WORDS), sort_order(None), 5).select(
+    index = _collection(spark, tables).index.of_core(CORE).pinned()
+    seeds = top_k(scoring.relevance(index, CORE, FIELD, WORDS), sort_order(None), 5).select(
         F.lit(CORE).alias("core"), F.col("id").alias("seed_id"))
-    return similar.similar_documents(c.index, seeds)
+    return similar.similar_documents(index, seeds)
 
 
 def related_for_all_job(spark, tables):
@@ -469,28 +474,25 @@ def _feed_stream(spark, tables):
 
 def _run_ingest_stream(spark, tables):
     from quarry.streaming import feed
-    base = open_collection(spark, tables)
+    share_package(spark)
     root = work_dir(spark, "live")
-    feed.ingest_stream(base, _feed_stream(spark, tables), root, f"{root}-checkpoint")
-    return base, root
+    feed.ingest_stream(open_collection(spark, tables), _feed_stream(spark, tables), root, f"{root}-checkpoint")
+    return root
 
 
 def ingest_stream_job(spark, tables):
     from quarry.streaming import feed
-    base, root = _run_ingest_stream(spark, tables)
-    return feed.live_collection(base, root).select(*ingest.COLLECTION_COLUMNS)
+    return feed.live_collection(spark, _run_ingest_stream(spark, tables)).select(*ingest.COLLECTION_COLUMNS)
 
 
 def stream_term_stats_job(spark, tables):
     from quarry.streaming import feed
-    base, root = _run_ingest_stream(spark, tables)
-    return feed.live_term_stats(base, root)
+    return feed.live_term_stats(spark, _run_ingest_stream(spark, tables))
 
 
 def stream_facet_counts_job(spark, tables):
     from quarry.streaming import feed
-    base, root = _run_ingest_stream(spark, tables)
-    return feed.live_facet_counts(base, root)
+    return feed.live_facet_counts(spark, _run_ingest_stream(spark, tables))
 
 
 def stream_standing_queries_job(spark, tables):

@@ -6,17 +6,17 @@
 
 They are ordinary DataFrames.  :class:`TextIndex` holds the three together,
 either derived lazily from a documents table or read from a stored version
-written by :func:`build_index`.  Stored postings are partitioned by core and
-field and sorted by term, so a query reads only its core/field folders and
-Parquet min/max statistics skip row groups that cannot hold its terms.
+written by :func:`build_index`.  Stored postings are sorted by core, field, term
+and id over many files, so a query reads only the row groups that can hold its
+terms.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.analysis import field_tokens
@@ -95,6 +95,8 @@ class TextIndex:
     fields: tuple[str, ...] = TEXT_FIELDS
     # True when every field is a plain string, so each document's first token is at position 0.
     string_fields: bool = True
+    # True when the tables are read from storage and nothing is tokenized again.
+    stored: bool = False
 
     @classmethod
     def from_documents(cls, docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> "TextIndex":
@@ -103,6 +105,19 @@ class TextIndex:
         plain = all(docs.schema[f].dataType.typeName() == "string" for f in fields)
         return cls(postings, term_stats(postings), field_stats_from_tokens(ftoks), tuple(fields), plain)
 
+    def of_core(self, core: str) -> "TextIndex":
+        """The part of the index that describes one core."""
+        mine = lambda table: table.where(F.col("core") == core)
+        return replace(self, postings=mine(self.postings), vocabulary=mine(self.vocabulary), field_stats=mine(self.field_stats))
+
+    def with_terms(self, wanted: Column) -> "TextIndex":
+        """The index of the terms for which ``wanted`` (of ``field`` and ``term``) is true, stored; their statistics are complete."""
+        from quarry.session import pin
+        if self.stored:
+            return self
+        postings = pin(self.postings.where(wanted))
+        return replace(self, postings=postings, vocabulary=term_stats(postings), field_stats=pin(self.field_stats), stored=True)
+
     def pinned(self) -> "TextIndex":
         """The same index materialized once, for jobs that read it in several plans.
 
@@ -111,11 +126,13 @@ class TextIndex:
         per branch.
         """
         from quarry.session import pin
+        if self.stored:
+            return self
         postings = pin(self.postings)
         if self.string_fields:
             return TextIndex(postings, pin(term_stats(postings)), pin(field_stats_from_postings(postings)),
-                             self.fields, True)
-        return TextIndex(postings, pin(self.vocabulary), pin(self.field_stats), self.fields, False)
+                             self.fields, True, True)
+        return TextIndex(postings, pin(self.vocabulary), pin(self.field_stats), self.fields, False, True)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "TextIndex":
@@ -136,7 +153,7 @@ class TextIndex:
             added = spark.read.parquet(f"{upd}/postings").select(*POSTING_COLUMNS)
             postings = postings.join(removed, "id", "left_anti").unionByName(added)
         latest = versions[-1]
-        return cls(postings, spark.read.parquet(f"{latest}/vocabulary"), spark.read.parquet(f"{latest}/field_stats"))
+        return cls(postings, spark.read.parquet(f"{latest}/vocabulary"), spark.read.parquet(f"{latest}/field_stats"), stored=True)
 
     def write(self, root: str, derive_statistics: bool = False, after: int | None = None) -> str:
         """Write all three tables into a new version folder, then commit it.

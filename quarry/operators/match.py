@@ -176,7 +176,7 @@ def wildcard_to_like(pattern: str) -> str:
 
 
 def pattern_query(index: TextIndex, core: str, field: str, pattern: str, kind: str = "prefix") -> DataFrame:
-    """Documents with a term fitting a prefix, a wildcard pattern or a whole-term regex.
+    """Documents with a term fitting a prefix, a wildcard pattern, a LIKE pattern or a whole-term regex.
 
     The pattern is tested once per vocabulary term, not once per posting; the
     matching terms are then semi-joined to the postings.
@@ -186,6 +186,8 @@ def pattern_query(index: TextIndex, core: str, field: str, pattern: str, kind: s
         pred = term.startswith(pattern.lower())
     elif kind == "wildcard":
         pred = term.like(wildcard_to_like(pattern.lower()))
+    elif kind == "like":
+        pred = term.like(pattern.lower())
     elif kind == "regex":
         pred = term.rlike(f"^(?:{pattern})$")
     else:

@@ -118,13 +118,14 @@ def search_boosted(coll: Collection, core: str, text: str | None, fields: Sequen
     With ``more_like_this`` the result also lists similar documents of each
     returned id over the same weighted fields.
     """
-    m = dismax(coll.index, core, text, fields, tie)
+    index = coll.index.of_core(core).pinned() if more_like_this else coll.index  # similar documents read it many times
+    m = dismax(index, core, text, fields, tie)
     top = top_k(_hits(coll, core, m, filter_pred, sort), sort_order(sort), rows).select("rank", "id", "score")
     similar = None
     if more_like_this:
         top = pin(top)
         seeds = top.select(F.lit(core).alias("core"), F.col("id").alias("seed_id"))
-        similar = similar_documents(coll.index, seeds, fields)
+        similar = similar_documents(index, seeds, fields)
     return BoostedResult(top, similar)
 
 

@@ -144,7 +144,7 @@ def test_stream_restart_equals_batch(spark, small_tables):
     def run():
         stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).option(
             "recursiveFileLookup", "true").parquet(src)
-        live.run_feed_stream(stream, ckpt, lambda df, bid: live.process_batch(base, root, df, bid))
+        live.ingest_stream(base, stream, root, ckpt)
 
     add_file(0)
     add_file(1)
@@ -153,14 +153,14 @@ def test_stream_restart_equals_batch(spark, small_tables):
     add_file(3)
     run()
     run()
-    got = live.live_collection(base, root).select(*COLLECTION_COLUMNS)
+    got = live.live_collection(spark, root).select(*COLLECTION_COLUMNS)
     want = ingest.ingest_json(base, feed_all)
     assert sorted(got.collect(), key=_key) == sorted(want.collect(), key=_key)
     from quarry.operators.facets import collection_facets
     from quarry.operators.index import TextIndex
-    fc = sorted(map(tuple, live.live_facet_counts(base, root).collect()))
+    fc = sorted(map(tuple, live.live_facet_counts(spark, root).collect()))
     assert fc == sorted(map(tuple, collection_facets(want).collect()))
-    ts = sorted(map(tuple, live.live_term_stats(base, root).collect()))
+    ts = sorted(map(tuple, live.live_term_stats(spark, root).collect()))
     assert ts == sorted(map(tuple, TextIndex.from_documents(want).vocabulary.select(
         "core", "field", "term", "df", "total_tf").collect()))
 
