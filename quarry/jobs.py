@@ -499,7 +499,7 @@ def stream_standing_queries_job(spark, tables):
     from quarry.streaming import feed
     base = open_collection(spark, tables)
     queries = feed.saved_queries(read_table(spark, tables, "search_log"), ix.TextIndex.from_documents(base).vocabulary)
-    queries = queries.persist()
+    queries = pin(queries)
     root = work_dir(spark, "standing")
     feed.run_feed_stream(_feed_stream(spark, tables), f"{root}-checkpoint",
                          lambda df, bid: feed.standing_queries_batch(queries, root, df, bid))

@@ -75,6 +75,23 @@ def field_stats(docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFra
     return field_stats_from_tokens(field_tokens(docs, fields))
 
 
+#: Classes of a posting's frequency and field length for each doubling of the value.
+GRADE_STEPS = 4
+_LENGTH_GRADES = 1000
+
+
+def posting_grade() -> Column:
+    """A class of similar ``tf`` and ``dl``, and so of similar scores, whatever the statistics of the collection are."""
+    step = lambda c: F.floor(F.log2(F.col(c).cast("double")) * GRADE_STEPS + 1e-9)
+    return (step("tf") * _LENGTH_GRADES + step("dl")).cast("int")
+
+
+def grade_limits(grade: int) -> tuple[tuple[float, float], tuple[float, float]]:
+    """Lowest and highest ``tf``, and lowest and highest ``dl``, of a class."""
+    ends = lambda step: (2 ** (step / GRADE_STEPS) * (1 - 1e-6), 2 ** ((step + 1) / GRADE_STEPS) * (1 + 1e-6))
+    return ends(grade // _LENGTH_GRADES), ends(grade % _LENGTH_GRADES)
+
+
 def _write_sorted(table: DataFrame, path: str, *last: str) -> None:
     """Write in order of core, field and term: a query reads only the parts whose ranges hold its terms.
 
@@ -97,6 +114,9 @@ class TextIndex:
     string_fields: bool = True
     # True when the tables are read from storage and nothing is tokenized again.
     stored: bool = False
+    # Of a complete stored version: the postings with their grade, and how many postings of each grade a common term has.
+    graded: DataFrame | None = None
+    grades: DataFrame | None = None
 
     @classmethod
     def from_documents(cls, docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> "TextIndex":
@@ -153,11 +173,17 @@ class TextIndex:
             added = spark.read.parquet(f"{upd}/postings").select(*POSTING_COLUMNS)
             postings = postings.join(removed, "id", "left_anti").unionByName(added)
         latest = versions[-1]
-        return cls(postings, spark.read.parquet(f"{latest}/vocabulary"), spark.read.parquet(f"{latest}/field_stats"), stored=True)
+        return cls(postings, spark.read.parquet(f"{latest}/vocabulary"), spark.read.parquet(f"{latest}/field_stats"), stored=True,
+                   **({name: spark.read.parquet(f"{latest}/{table}") for name, table in (("graded", "postings"), ("grades", "grades"))}
+                      if full == len(versions) - 1 else {}))
 
-    def write(self, root: str, derive_statistics: bool = False, after: int | None = None) -> str:
+    def write(self, root: str, derive_statistics: bool = False, after: int | None = None, common: int = 256) -> str:
         """Write all three tables into a new version folder, then commit it.
 
+        A term's postings are sorted by their grade, and those of each grade are
+        counted for terms with at least ``common`` documents, so that a search
+        for the best few can tell which ones it need not read.
+
         With ``derive_statistics`` only the postings are computed from the
         documents (one tokenizing pass); vocabulary and field statistics are
         then aggregated from the stored postings.  ``after`` is the number of
@@ -165,13 +191,16 @@ class TextIndex:
         """
         spark = self.postings.sparkSession
         version = snapshots.new_version_dir(root, "index")
-        _write_sorted(self.postings, f"{version}/postings", "id")
+        _write_sorted(self.postings.withColumn("grade", posting_grade()), f"{version}/postings", "grade", "id")
         vocabulary, fstats = self.vocabulary, self.field_stats
+        stored = spark.read.parquet(f"{version}/postings")
         if derive_statistics and self.string_fields:
-            stored = spark.read.parquet(f"{version}/postings")
             vocabulary, fstats = term_stats(stored), field_stats_from_postings(stored)
         _write_sorted(vocabulary, f"{version}/vocabulary")
         fstats.coalesce(1).write.parquet(f"{version}/field_stats")
+        often = spark.read.parquet(f"{version}/vocabulary").where(F.col("df") >= common)
+        grades = stored.groupBy("core", "field", "term", "grade").agg(F.count(F.lit(1)).alias("n"))
+        _write_sorted(grades.join(often, ["core", "field", "term"], "left_semi"), f"{version}/grades", "grade")
         snapshots.commit(spark, root, version, after)
         return version
 

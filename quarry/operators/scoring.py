@@ -11,12 +11,13 @@ A *match frame* has one row per matching document: ``id, score``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarry.functions.text import distinct_tokens
-from quarry.operators.index import TextIndex
+from quarry.operators.index import TextIndex, grade_limits
 
 K1 = 1.2
 B = 0.75
@@ -77,13 +78,59 @@ def relevance(index: TextIndex, core: str, field: str, text: str | None,
             .groupBy("id").agg(F.sum("score").alias("score")))
 
 
-def relevance_terms(index: TextIndex, core: str, field: str, terms: Sequence[str],
-                    k1: float = K1, b: float = B) -> DataFrame:
-    """As :func:`relevance` for an explicit list of terms."""
-    if not terms:
-        return empty_matches(index.postings.sparkSession)
-    return (term_scores(index, core, field, terms, k1, b)
-            .groupBy("id").agg(F.sum("score").alias("score")))
+def _needed_grades(words: dict[str, tuple[float, float]], counts: Sequence[Row], k: int, k1: float, b: float) -> dict[str, list[int]]:
+    """For each common word, the grades of postings that a document of common words among the best ``k`` can have.
+
+    ``words`` has each word's idf and mean field length.  The word whose own
+    best ``k`` postings score highest gives a score that ``k`` documents reach.
+    A posting is needed if it reaches that together with the best of all other
+    common words.
+    """
+    def score(word: str, tf: float, dl: float) -> float:
+        idf, avgdl = words[word]
+        return idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))
+
+    best, reached, limits = {}, 0.0, {}
+    for word in {r.term for r in counts}:
+        rows = []
+        for r in counts:
+            if r.term == word:
+                (low_tf, high_tf), (low_dl, high_dl) = grade_limits(r.grade)
+                rows.append((score(word, low_tf, high_dl), score(word, high_tf, low_dl), r.n, r.grade))
+        best[word], limits[word] = max(r[1] for r in rows), rows
+        seen = 0
+        for low, _, n, _ in sorted(rows, reverse=True):
+            seen += n
+            if seen >= k:
+                reached = max(reached, low)
+                break
+    slack = 2e-6  # ranks go by scores rounded to six decimals
+    others = lambda word: sum(x for w, x in best.items() if w != word)
+    return {word: sorted(r[3] for r in rows if r[1] + others(word) >= reached - slack) for word, rows in limits.items()}
+
+
+def best_matches(index: TextIndex, core: str, field: str, text: str | None, k: int, k1: float = K1, b: float = B) -> DataFrame:
+    """Matches that include the ``k`` best ones of :func:`relevance`, with the same scores.
+
+    On a complete stored index, postings of common words that cannot bring a
+    document among the best ``k`` are left out.  If all words are common, their
+    row groups are not even read.  The documents of the other words, which are
+    few by definition, keep all their postings.  Documents below the best ``k``
+    may be missing, or have too low a score.
+    """
+    terms = distinct_tokens(text)
+    if index.grades is None or not terms or k < 1:
+        return relevance(index, core, field, text, k1, b)
+    scope = (F.col("core") == core) & (F.col("field") == field) & F.col("term").isin(terms)
+    words = {r.term: (r.idf, r.avgdl) for r in term_idf(index, core, field, terms).collect()}  # one row for each word of the query
+    needed = _needed_grades(words, index.grades.where(scope).collect(), k, k1, b)
+    wanted = ~F.col("term").isin(list(needed))
+    if rare := [w for w in words if w not in needed]:
+        ids = index.postings.where(scope & F.col("term").isin(rare)).select("id").distinct().collect()  # few for each word: they are not common
+        wanted = wanted | F.col("id").isin([r.id for r in ids])
+    for word, grades in needed.items():
+        wanted = wanted | ((F.col("term") == word) & F.col("grade").isin(grades))
+    return relevance(replace(index, postings=index.graded.where(scope & wanted)), core, field, text, k1, b)
 
 
 def scale(matches: DataFrame, weight: float) -> DataFrame:
@@ -106,17 +153,6 @@ def clause_boost(index: TextIndex, core: str, text: str, clauses: Sequence[tuple
     return add_scores([scale(relevance(index, core, f, text, k1, b), w) for f, w in clauses])
 
 
-def parse_weighted_fields(spec: str | None, default: Sequence[str] = ("title", "subject")) -> list[tuple[str, float]]:
-    """``"title^2 subject"`` -> ``[("title", 2.0), ("subject", 1.0)]``."""
-    if not spec or not spec.strip():
-        return [(f, 1.0) for f in default]
-    out = []
-    for part in spec.split():
-        name, _, w = part.partition("^")
-        out.append((name, float(w) if w else 1.0))
-    return out
-
-
 def dismax(index: TextIndex, core: str, text: str | None, fields: Sequence[tuple[str, float]],
            tie: float = 0.0, k1: float = K1, b: float = B) -> DataFrame:
     """Per token: best weighted field score plus ``tie`` times the other fields' scores."""

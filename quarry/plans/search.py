@@ -19,7 +19,7 @@ from quarry.operators.facets import facet_field
 from quarry.operators.highlight import highlight
 from quarry.operators.index import TextIndex
 from quarry.operators.results import SortList, page, post_filter, sort_order, top_k
-from quarry.operators.scoring import K1, B, add_scores, bm25, dismax, empty_matches, relevance, scale
+from quarry.operators.scoring import K1, B, add_scores, best_matches, bm25, dismax, empty_matches, relevance, scale
 from quarry.operators.similar import similar_documents
 from quarry.functions.distance import edit_distance
 from quarry.session import pin
@@ -69,7 +69,7 @@ def search(coll: Collection, core: str, text: str | None, field: str = "subject"
     if not distinct_tokens(text):
         return coll.docs.sparkSession.createDataFrame(
             [], "rank bigint, id string, title string, subject string, category string, price double, score double")
-    m = relevance(coll.index, core, field, text)
+    m = relevance(coll.index, core, field, text) if sort else best_matches(coll.index, core, field, text, max_items)
     top = top_k(_hits(coll, core, m, None, sort), sort_order(sort), max_items).select("rank", "id", "score")
     rows = _with_text(coll, core, top, ["title", "subject", "category", "price"])
     return post_filter(rows, post).select(*RESULT_COLUMNS)
