@@ -110,8 +110,8 @@ def encode_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity:
         width = encoder.dtype.itemsize
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                some = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
                 rows = []
                 for doc, raw in zip(some.column(0).to_pylist(), encoder.encode(some.column(1))):
                     raw += end
