@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.llm.alignment import aligned_documents
 from quarry.llm.exact_copies import exact_copies
 from quarry.llm.fertility import fertility_rules
-from quarry.llm.licenses import license_notices
+from quarry.llm.licenses import license_notices, license_texts
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_copies import near_copies
 from quarry.llm.packing import pack_documents
@@ -62,9 +62,13 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     return near_copies(_documents(spark, tables))
 
 
-def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
-    """Every license notice in the documents, with its span."""
-    return license_notices(_documents(spark, tables))
+def document_licenses(spark: SparkSession, tables: str, license_folder: str = "/usr/share/common-licenses") -> DataFrame:
+    """Every license notice and full license text in the documents, with its span.
+
+    Debian systems keep the full texts of common licenses in ``license_folder``.
+    Where the driver has no such folder, only notices are looked for.
+    """
+    return license_notices(_documents(spark, tables), texts=license_texts(license_folder) if os.path.isdir(license_folder) else ())
 
 
 def document_fertility(spark: SparkSession, tables: str) -> DataFrame:
