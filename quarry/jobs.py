@@ -68,6 +68,13 @@ def index_search_job(spark, tables):
     return _ranked(scoring.relevance(ix.TextIndex.load(spark, root), CORE, FIELD, WORDS))
 
 
+def index_wildcard_search_job(spark, tables):
+    """Build and store the index, then find terms by letters in their middle in what is stored."""
+    root = work_dir(spark, "index")
+    ix.TextIndex.from_documents(open_collection(spark, tables)).write(root, derive_statistics=True)
+    return match.pattern_query(ix.TextIndex.load(spark, root), CORE, FIELD, "*ebo*", "wildcard")
+
+
 def collection_scan_job(spark, tables):
     return collection_scan(open_collection(spark, tables), CORE)
 

@@ -92,13 +92,24 @@ def grade_limits(grade: int) -> tuple[tuple[float, float], tuple[float, float]]:
     return ends(grade // _LENGTH_GRADES), ends(grade % _LENGTH_GRADES)
 
 
-def _write_sorted(table: DataFrame, path: str, *last: str) -> None:
+#: Letters of the pieces by which patterns find terms.
+PIECE = 3
+
+
+def term_pieces(vocabulary: DataFrame) -> DataFrame:
+    """Every run of three letters of each term, ``core, field, piece, term``; a space stands for either end of a term."""
+    whole = F.concat(F.lit(" "), "term", F.lit(" "))
+    runs = F.transform(F.sequence(F.lit(1), F.length("term")), lambda i: F.substring(whole, i, F.lit(PIECE)))
+    return vocabulary.where(F.length("term") > 0).select("core", "field", F.explode(F.array_distinct(runs)).alias("piece"), "term")
+
+
+def _write_sorted(table: DataFrame, path: str, *last: str, by: str = "term") -> None:
     """Write in order of core, field and term: a query reads only the parts whose ranges hold its terms.
 
     Ranges end between any two rows, so many tasks share a large core or a
     common term.
     """
-    order = ("core", "field", "term", *last)
+    order = ("core", "field", by, *last)
     table.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
 
 
@@ -117,6 +128,8 @@ class TextIndex:
     # Of a complete stored version: the postings with their grade, and how many postings of each grade a common term has.
     graded: DataFrame | None = None
     grades: DataFrame | None = None
+    # Of a complete stored version: the terms that hold each piece of three letters.
+    pieces: DataFrame | None = None
 
     @classmethod
     def from_documents(cls, docs: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> "TextIndex":
@@ -174,12 +187,15 @@ class TextIndex:
             postings = postings.join(removed, "id", "left_anti").unionByName(added)
         latest = versions[-1]
         return cls(postings, spark.read.parquet(f"{latest}/vocabulary"), spark.read.parquet(f"{latest}/field_stats"), stored=True,
-                   **({name: spark.read.parquet(f"{latest}/{table}") for name, table in (("graded", "postings"), ("grades", "grades"))}
+                   **({name: spark.read.parquet(f"{latest}/{table}") for name, table in (("graded", "postings"), ("grades", "grades"), ("pieces", "pieces"))}
                       if full == len(versions) - 1 else {}))
 
     def write(self, root: str, derive_statistics: bool = False, after: int | None = None, common: int = 256) -> str:
         """Write all three tables into a new version folder, then commit it.
 
+        The pieces of all terms are written too, for patterns that do not say
+        how a term begins.
+
         A term's postings are sorted by their grade, and those of each grade are
         counted for terms with at least ``common`` documents, so that a search
         for the best few can tell which ones it need not read.
@@ -198,7 +214,9 @@ class TextIndex:
             vocabulary, fstats = term_stats(stored), field_stats_from_postings(stored)
         _write_sorted(vocabulary, f"{version}/vocabulary")
         fstats.coalesce(1).write.parquet(f"{version}/field_stats")
-        often = spark.read.parquet(f"{version}/vocabulary").where(F.col("df") >= common)
+        terms = spark.read.parquet(f"{version}/vocabulary")
+        _write_sorted(term_pieces(terms), f"{version}/pieces", "term", by="piece")
+        often = terms.where(F.col("df") >= common)
         grades = stored.groupBy("core", "field", "term", "grade").agg(F.count(F.lit(1)).alias("n"))
         _write_sorted(grades.join(often, ["core", "field", "term"], "left_semi"), f"{version}/grades", "grade")
         snapshots.commit(spark, root, version, after)

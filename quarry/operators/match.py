@@ -7,11 +7,11 @@ first match the vocabulary, then fetch the postings of the matching terms.
 
 from __future__ import annotations
 
+import re
+import sys
 from bisect import bisect_left
 from collections.abc import Sequence
 
-import sys
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
 from quarry.functions.text import distinct_tokens, tokenize
-from quarry.operators.index import TextIndex
+from quarry.operators.index import PIECE, TextIndex
 from quarry.operators.scoring import K1, B, bm25, empty_matches, relevance, term_idf, term_scores
 
 # Python workers receive this module's functions by value, so executors need
@@ -175,11 +175,32 @@ def wildcard_to_like(pattern: str) -> str:
     return "".join(out)
 
 
+def required_piece(pattern: str, kind: str) -> str | None:
+    """Three letters that every term fitting the pattern holds, a space standing for a term's ends; None if there are none for sure.
+
+    Regexes with groups, alternatives or escapes are not looked into.
+    """
+    if kind == "wildcard":
+        literals = re.split(r"[?*]", f" {pattern.lower()} ")
+    elif kind == "like" and "\\" not in pattern:
+        literals = re.split(r"[%_]", f" {pattern.lower()} ")
+    elif kind == "regex" and not re.search(r"[\\(|]", pattern):
+        plain = re.sub(r"\[[^\[\]]+\]", ".", pattern)
+        plain = re.sub(r".(?:[*?+]|\{[^{}]*\})[?+]?", ".", plain, flags=re.S)
+        literals = [] if re.search(r"[\[\]{}*?+]", plain) else re.split(r"[.^$]", f" {plain} ")
+    else:
+        literals = []
+    longest = max(literals, key=len, default="")
+    start = (len(longest) - PIECE) // 2  # few terms share their middle
+    return longest[start:start + PIECE] if start >= 0 else None
+
+
 def pattern_query(index: TextIndex, core: str, field: str, pattern: str, kind: str = "prefix") -> DataFrame:
     """Documents with a term fitting a prefix, a wildcard pattern, a LIKE pattern or a whole-term regex.
 
     The pattern is tested once per vocabulary term, not once per posting; the
-    matching terms are then semi-joined to the postings.
+    matching terms are then semi-joined to the postings.  On a stored index,
+    only terms are tested that hold three letters which the pattern requires.
     """
     term = F.col("term")
     if kind == "prefix":
@@ -193,7 +214,9 @@ def pattern_query(index: TextIndex, core: str, field: str, pattern: str, kind: s
     else:
         raise ValueError(f"unknown pattern kind {kind!r}")
     scope = (F.col("core") == core) & (F.col("field") == field)
-    terms = index.vocabulary.where(scope & pred).select("term")
+    piece = None if index.pieces is None or kind == "prefix" else required_piece(pattern, kind)
+    known = index.vocabulary if piece is None else index.pieces.where(F.col("piece") == piece)
+    terms = known.where(scope & pred).select("term")
     post = index.postings.where(scope)
     return (post.join(terms, "term", "left_semi")
             .select("id").distinct().select("id", F.lit(1.0).alias("score")))

@@ -198,6 +198,8 @@ SELECT DISTINCT id, 1.0::DOUBLE AS score FROM tokens
 WHERE core = 'assets' AND field = 'subject' AND term LIKE 'tr_b%a'
 """
 
+INDEX_WILDCARD_SEARCH_SQL = WILDCARD_QUERY_SQL.replace("tr_b%a", "%ebo%")
+
 REGEX_QUERY_SQL = "WITH " + TOKENS_CTE + r"""
 SELECT DISTINCT id, 1.0::DOUBLE AS score FROM tokens
 WHERE core = 'assets' AND field = 'subject' AND regexp_full_match(term, 't[a-z]+ba|me(bo)+si')
@@ -627,6 +629,7 @@ QUERIES: dict[str, str] = {
     "range_query": RANGE_QUERY_SQL,
     "prefix_query": PREFIX_QUERY_SQL,
     "wildcard_query": WILDCARD_QUERY_SQL,
+    "index_wildcard_search": INDEX_WILDCARD_SEARCH_SQL,
     "regex_query": REGEX_QUERY_SQL,
     "default_query": DEFAULT_QUERY_SQL,
     "remove_stopwords": REMOVE_STOPWORDS_SQL,
