@@ -18,10 +18,12 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quarry.functions.text import distinct_tokens
 from quarry.operators import analysis, facets, highlight as hl, index as ix, ingest, match, schema, similar
+from quarry.operators.categories import complete_categories
 from quarry.operators.results import page, post_filter, post_sort, rank_all, sort_order, top_k
 from quarry.operators import scoring
 from quarry.plans import logs, query_strings, refresh, search as srch
 from quarry.session import pin, share_package, work_dir
+from quarry.sources import snapshots
 from quarry.sources.tables import open_collection, read_table, collection_scan
 
 # Example parameters of the jobs.
@@ -212,6 +214,14 @@ def search_page_job(spark, tables):
     return srch.search_page(_collection(spark, tables), CORE, WORDS, FIELD, F.col("in_stock"), None, 10, 30)
 
 
+def search_next_job(spark, tables):
+    """The page that follows the first ten matches, found from the last of them."""
+    coll = _collection(spark, tables)
+    wanted = CORE, WORDS, FIELD, F.col("in_stock"), None
+    first = srch.search_next(coll, *wanted, None, 10).collect()
+    return srch.search_next(coll, *wanted, max(first, key=lambda r: r["rank"], default=None), 20)
+
+
 def search_highlight_job(spark, tables):
     return srch.search_highlight(_collection(spark, tables), CORE, WORDS, FIELD, F.col("in_stock"), None, 0, 10)
 
@@ -292,6 +302,16 @@ def discover_shape_job(spark, tables):
     return schema.discover_shape(read_table(spark, tables, "field_decls"))
 
 
+def complete_categories_job(spark, tables):
+    """Give every document a category, store the collection with them as a new version, and list them."""
+    docs, root = open_collection(spark, tables), work_dir(spark, "categories")
+    completed = pin(complete_categories(docs))
+    version = snapshots.new_version_dir(root, "documents")
+    docs.drop("category").join(completed.select("id", "category"), "id").select(*docs.columns).write.parquet(version)
+    snapshots.commit(spark, root, version)
+    return completed
+
+
 def conform_types_job(spark, tables):
     shape = schema.discover_shape(read_table(spark, tables, "field_decls")).where(F.col("core") == CORE)
     # The declarations of one core: a small, fixed list read on the driver to build the projection.

@@ -7,7 +7,7 @@ by code point) and then by ``id``.  Ranks are 1-based positions in that order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +78,31 @@ def page(df: DataFrame, order: Sequence[Column], start: int, stop: int, rank_col
     return number_rows(sliced, order, rank_col, offset=start)
 
 
+def comes_after(last: Mapping, sort: SortList | None, score: str = "score", id_col: str = "id") -> Column:
+    """Whether a row stands behind ``last`` in the order of :func:`sort_order`; ``last`` holds the columns sorted by."""
+    keys = [(F.col(c), last[c], ascending) for c, ascending in sort or []] or [(F.round(F.col(score), 6), F.round(F.lit(last[score]), 6), False)]
+    later = F.lit(False)
+    for column, value, ascending in reversed([*keys, (F.col(id_col), last[id_col], True)]):
+        same = column.isNull() if value is None else F.coalesce(column == F.lit(value), F.lit(False))
+        later = same & later
+        if value is not None:  # nulls stand last in both directions
+            later = later | column.isNull() | (column > F.lit(value) if ascending else column < F.lit(value))
+    return F.coalesce(later, F.lit(False))
+
+
+def next_page(df: DataFrame, sort: SortList | None, last: Mapping | None, size: int, rank_col: str = "rank") -> DataFrame:
+    """The ``size`` rows behind row ``last`` of the page before; the first ones where it is None.
+
+    However far the reader has come, each task keeps ``size`` rows at most;
+    :func:`page` keeps all those before the page too.
+    """
+    if size < 0:
+        raise ValueError("size must be >= 0")
+    rest = df if last is None else df.where(comes_after(last, sort))
+    order = sort_order(sort)
+    return number_rows(rest.orderBy(*order).limit(size), order, rank_col, offset=last[rank_col] if last else 0)
+
+
 def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered 1..n.

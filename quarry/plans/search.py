@@ -18,7 +18,7 @@ from quarry.operators.analysis import stop_set
 from quarry.operators.facets import facet_field
 from quarry.operators.highlight import highlight
 from quarry.operators.index import TextIndex
-from quarry.operators.results import SortList, page, post_filter, sort_order, top_k
+from quarry.operators.results import SortList, next_page, page, post_filter, sort_order, top_k
 from quarry.operators.scoring import K1, B, add_scores, best_matches, bm25, dismax, empty_matches, relevance, scale
 from quarry.operators.similar import similar_documents
 from quarry.functions.distance import edit_distance
@@ -89,6 +89,18 @@ def search_page(coll: Collection, core: str, text: str | None, field: str = "sub
     return _with_text(coll, core, rows, ["title", "subject", "category", "price"]).select(*RESULT_COLUMNS)
 
 
+def search_next(coll: Collection, core: str, text: str | None, field: str = "subject", filter_pred: Column | None = None, sort: SortList | None = None,
+                last: Mapping | None = None, size: int = 10) -> DataFrame:
+    """The ``size`` filtered, ordered matches that follow ``last``, the last row of the page before; the first ones without it.
+
+    Also returns the columns sorted by, which the next call needs of its ``last``.
+    """
+    columns = [*RESULT_COLUMNS, *(c for c in _sort_columns(sort) if c not in RESULT_COLUMNS)]
+    m = relevance(coll.index, core, field, text)
+    rows = next_page(_hits(coll, core, m, filter_pred, sort), sort, last, size).select("rank", "id", "score")
+    return _with_text(coll, core, rows, [c for c in columns if c not in rows.columns]).select(*columns)
+
+
 def search_highlight(coll: Collection, core: str, text: str | None, field: str = "subject",
                      filter_pred: Column | None = None, sort: SortList | None = None,
                      start: int = 0, stop: int = 10) -> DataFrame:

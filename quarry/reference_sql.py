@@ -198,6 +198,24 @@ SELECT DISTINCT id, 1.0::DOUBLE AS score FROM tokens
 WHERE core = 'assets' AND field = 'subject' AND term LIKE 'tr_b%a'
 """
 
+COMPLETE_CATEGORIES_SQL = "WITH " + TOKENS_CTE + r""",
+clean AS (
+    SELECT id, core, nullif(trim(regexp_replace(lower(category), '\s+', ' ', 'g')), '') AS category FROM core_docs),
+words AS (SELECT c.id, c.category, t.term FROM tokens t JOIN clean c USING (id) WHERE t.field IN ('title', 'subject')),
+model AS (SELECT category, term, count(*) AS n FROM words WHERE category IS NOT NULL GROUP BY ALL),
+sizes AS (
+    SELECT category, count(*) AS examples, coalesce((SELECT sum(n) FROM model m WHERE m.category = c.category), 0) AS n
+    FROM clean c WHERE category IS NOT NULL GROUP BY category),
+pairs AS (
+    SELECT c.id, s.category, ln(s.examples / (SELECT sum(examples) FROM sizes)) AS prior, s.n + (SELECT count(DISTINCT term) FROM model) AS below
+    FROM clean c, sizes s WHERE c.category IS NULL),
+scored AS (
+    SELECT p.id, p.category, any_value(p.prior) + coalesce(sum(ln((coalesce(m.n, 0) + 1) / p.below)) FILTER (w.term IS NOT NULL), 0) AS score
+    FROM pairs p LEFT JOIN words w USING (id) LEFT JOIN model m ON m.category = p.category AND m.term = w.term GROUP BY p.id, p.category),
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(score, 6) DESC, category) = 1)
+SELECT c.id, c.core, coalesce(c.category, b.category) AS category, b.score FROM clean c LEFT JOIN best b USING (id)
+"""
+
 INDEX_WILDCARD_SEARCH_SQL = WILDCARD_QUERY_SQL.replace("tr_b%a", "%ebo%")
 
 REGEX_QUERY_SQL = "WITH " + TOKENS_CTE + r"""
@@ -620,6 +638,8 @@ QUERIES: dict[str, str] = {
     "filter_query": FILTER_QUERY_SQL,
     "search": SEARCH_SQL,
     "search_page": SEARCH_PAGE_SQL,
+    "search_next": SEARCH_PAGE_SQL,
+    "complete_categories": COMPLETE_CATEGORIES_SQL,
     "count_matches": COUNT_MATCHES_SQL,
     "clause_boost": CLAUSE_BOOST_SQL,
     "dismax": DISMAX_SQL,

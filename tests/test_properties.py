@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.distance import levenshtein_distance, osa_distance
 from quarry.operators import fuzzy, match, similar
 from quarry.operators.highlight import POST_TAG, PRE_TAG, highlight
-from quarry.operators.results import page, rank_all, sort_order, top_k
+from quarry.operators.results import next_page, page, rank_all, sort_order, top_k
 from quarry.operators.scoring import relevance
 from quarry.plans import search as srch
 from quarry.sources.tables import open_collection
@@ -35,6 +36,18 @@ def test_pages_concatenate(coll):
         [r["id"] for r in sorted(whole, key=lambda r: r["rank"])]
 
 
+@pytest.mark.parametrize("sort", [None, [("price", False), ("published", True)], [("category", True)]])
+def test_following_pages_give_every_row_once(spark, sort):
+    draw = random.Random(3)
+    rows = [(f"d{i:02}", draw.choice([None, 1.5, 2.0, float("nan")]), draw.choice([None, datetime(2024, 1, 1), datetime(2024, 1, 2, 3, 4, 5, 6)]),
+             draw.choice([None, "", "a", "é"]), draw.choice([0.1, 0.1 + 1e-9, 0.2])) for i in range(40)]
+    hits = spark.createDataFrame(rows, "id string, price double, published timestamp, category string, score double").coalesce(1)
+    whole, last, got = top_k(hits, sort_order(sort), 100).orderBy("rank").collect(), None, []
+    while some := next_page(hits, sort, last, 13).orderBy("rank").collect():
+        got, last = got + some, some[-1]
+    assert [(r["rank"], r.id) for r in got] == [(r["rank"], r.id) for r in whole]
+
+
 def test_bad_page_bounds_fail(coll):
     m = relevance(coll.index, "assets", "subject", WORDS)
     with pytest.raises(ValueError):
