@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from quarry.functions.text import distinct_tokens
 from quarry.operators import analysis, facets, highlight as hl, index as ix, ingest, match, schema, similar
 from quarry.operators.categories import complete_categories
+from quarry.operators.mentions import mentions_of
 from quarry.operators.results import page, post_filter, post_sort, rank_all, sort_order, top_k
 from quarry.operators import scoring
 from quarry.plans import logs, query_strings, refresh, search as srch
@@ -302,6 +303,11 @@ def discover_shape_job(spark, tables):
     return schema.discover_shape(read_table(spark, tables, "field_decls"))
 
 
+def asset_mentions_job(spark, tables):
+    """Where manuals, alerts and work orders name assets."""
+    return mentions_of(open_collection(spark, tables), CORE, read_table(spark, tables, "stop_terms"), work_dir(spark, "names"))
+
+
 def complete_categories_job(spark, tables):
     """Give every document a category, store the collection with them as a new version, and list them."""
     docs, root = open_collection(spark, tables), work_dir(spark, "categories")

@@ -198,6 +198,22 @@ SELECT DISTINCT id, 1.0::DOUBLE AS score FROM tokens
 WHERE core = 'assets' AND field = 'subject' AND term LIKE 'tr_b%a'
 """
 
+ASSET_MENTIONS_SQL = "WITH " + TOKENS_CTE + r""",
+stops AS (SELECT DISTINCT lower(trim(term)) AS term FROM stop_terms WHERE term IS NOT NULL),
+names AS (
+    SELECT array_to_string(toks, ' ') AS name, len(toks) AS n, count(*) AS assets
+    FROM tok_lists, (SELECT coalesce(list(term), []) AS words FROM stops)
+    WHERE core = 'assets' AND field = 'title' AND len(list_filter(toks, lambda x: NOT list_contains(words, x))) > 0 GROUP BY ALL),
+starts AS (SELECT id, core, field, toks, unnest(range(1, len(toks) + 1)) AS s FROM tok_lists WHERE core <> 'assets'),
+found AS (
+    SELECT t.id, t.core, t.field, t.s, t.s + l.n AS e, n.name, n.assets
+    FROM starts t JOIN (SELECT DISTINCT n FROM names) l ON t.s + l.n <= len(t.toks) + 1
+    JOIN names n ON n.name = array_to_string(t.toks[t.s:t.s + l.n - 1], ' '))
+SELECT id, core, name, count(*) AS mentions, any_value(assets) AS assets FROM found f
+WHERE NOT EXISTS (SELECT 1 FROM found g WHERE g.id = f.id AND g.field = f.field AND g.s <= f.s AND g.e >= f.e AND g.e - g.s > f.e - f.s)
+GROUP BY id, core, name
+"""
+
 COMPLETE_CATEGORIES_SQL = "WITH " + TOKENS_CTE + r""",
 clean AS (
     SELECT id, core, nullif(trim(regexp_replace(lower(category), '\s+', ' ', 'g')), '') AS category FROM core_docs),
@@ -640,6 +656,7 @@ QUERIES: dict[str, str] = {
     "search_page": SEARCH_PAGE_SQL,
     "search_next": SEARCH_PAGE_SQL,
     "complete_categories": COMPLETE_CATEGORIES_SQL,
+    "asset_mentions": ASSET_MENTIONS_SQL,
     "count_matches": COUNT_MATCHES_SQL,
     "clause_boost": CLAUSE_BOOST_SQL,
     "dismax": DISMAX_SQL,
