@@ -237,3 +237,13 @@ def test_standing_queries_equal_brute_force(spark, small_tables):
         if hits:
             want[q["request_id"]] = (q["core"], len({a["id"] for a in hits}), len(hits), max(a["seq"] for a in hits))
     assert got == want
+
+
+def test_small_files_share_a_micro_batch(spark):
+    from quarry.sources.tables import stream_table
+    work = tempfile.mkdtemp(prefix="small-files-")
+    spark.range(6).select(F.col("id").alias("seq")).repartition(6).write.parquet(os.path.join(work, "feed.parquet"))
+    sizes = []
+    live.run_feed_stream(stream_table(spark, os.path.join(work, "feed.parquet"), spark.range(1).select(F.col("id").alias("seq")).schema),
+                         os.path.join(work, "ckpt"), lambda df, _: sizes.append(df.count()))
+    assert sizes == [6]
