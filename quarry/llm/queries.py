@@ -62,13 +62,17 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     return near_copies(_documents(spark, tables))
 
 
-def document_licenses(spark: SparkSession, tables: str, license_folder: str = "/usr/share/common-licenses") -> DataFrame:
+def document_licenses(spark: SparkSession, tables: str, license_folder: str | None = "/usr/share/common-licenses") -> DataFrame:
     """Every license notice and full license text in the documents, with its span.
 
     Debian systems keep the full texts of common licenses in ``license_folder``.
-    Where the driver has no such folder, only notices are looked for.
+    Without such texts there the query fails, since documents that hold a full
+    text would look as if they had none.  With None, only notices are looked for.
     """
-    return license_notices(_documents(spark, tables), texts=license_texts(license_folder) if os.path.isdir(license_folder) else ())
+    texts = license_texts(license_folder) if license_folder is not None else []
+    if license_folder is not None and not texts:
+        raise FileNotFoundError(f"no license texts in {license_folder}")
+    return license_notices(_documents(spark, tables), texts=texts)
 
 
 def document_fertility(spark: SparkSession, tables: str) -> DataFrame:

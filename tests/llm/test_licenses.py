@@ -8,6 +8,7 @@ import random
 import pytest
 
 from quarry.llm.licenses import TEMPLATES, LicenseIndex, license_notices, license_texts
+from quarry.llm.queries import document_licenses
 
 COMMON = "/usr/share/common-licenses"
 
@@ -74,3 +75,9 @@ def test_common_licenses_are_named_right_and_alone():
     for name, text in texts:
         (found, matched, size, *_), = index.find("A file.\n\n" + text + "\n\nIts end.")
         assert found == name and matched == size
+
+
+def test_missing_license_texts_are_an_error(spark, small_tables, tmp_path):
+    for folder in (tmp_path, tmp_path / "absent"):
+        with pytest.raises(FileNotFoundError):
+            document_licenses(spark, small_tables, str(folder))
