@@ -49,3 +49,10 @@ def test_similar_documents_are_sent_whole(spark, alike):
     found = similar.best_documents(index, words, 5, seeds_per_tile=100, docs_per_tile=100)
     # Of each side, the words of a document come together once; then it goes to each of the other side's few blocks.
     assert sent_rows(found) < 2 * words.count()
+
+
+def test_related_terms_send_documents_not_pairs(spark, alike):
+    stop = spark.createDataFrame([("the", "en")], "term string, lang string")
+    index = TextIndex.from_documents(alike)
+    postings = index.postings.where("field = 'subject'").count()
+    assert sent_rows(similar.related_terms(index, stop)) < 2 * postings
