@@ -56,3 +56,17 @@ def test_related_terms_send_documents_not_pairs(spark, alike):
     index = TextIndex.from_documents(alike)
     postings = index.postings.where("field = 'subject'").count()
     assert sent_rows(similar.related_terms(index, stop)) < 2 * postings
+
+
+@pytest.mark.parametrize("search", [similar.approx_near_duplicates])
+def test_only_near_copies_are_compared_by_their_tokens(spark, search, monkeypatch):
+    """Made-up documents: many share their rarest word, or a run of words, and few are near copies."""
+    words = lambda i: ["rare", *(f"c{j}" for j in range(12)), *(f"own{i}x{j}" for j in range(17))]
+    rows = [("assets", f"d{i:03d}", " ".join(words(i))) for i in range(200)]
+    rows += [("assets", f"e{i:03d}", " ".join([*words(i)[:-1], "other"])) for i in range(5)]
+    stored, pin = [], similar.pin
+    monkeypatch.setattr(similar, "pin", lambda df: stored.append(pin(df)) or stored[-1])
+    found = search(spark.createDataFrame(rows, "core string, id string, subject string"))
+    assert found.count() == (10 if search is similar.duplicate_groups else 5)
+    compared = [df.count() for df in stored if df.columns == ["a", "b"]]
+    assert len(compared) == 1 and compared[0] < 20
