@@ -58,7 +58,7 @@ def test_related_terms_send_documents_not_pairs(spark, alike):
     assert sent_rows(similar.related_terms(index, stop)) < 2 * postings
 
 
-@pytest.mark.parametrize("search", [similar.approx_near_duplicates])
+@pytest.mark.parametrize("search", [similar.duplicate_groups, similar.approx_near_duplicates])
 def test_only_near_copies_are_compared_by_their_tokens(spark, search, monkeypatch):
     """Made-up documents: many share their rarest word, or a run of words, and few are near copies."""
     words = lambda i: ["rare", *(f"c{j}" for j in range(12)), *(f"own{i}x{j}" for j in range(17))]
