@@ -94,6 +94,24 @@ def test_a_small_load_rewrites_only_its_buckets(spark, odd_tables):
     assert {r.id for r in second.read(spark).select("id").collect()} == {r.id for r in docs.select("id").collect()}
 
 
+def test_many_loads_write_each_bucket_once(spark, odd_tables, monkeypatch):
+    docs, root = open_collection(spark, odd_tables).limit(60), work_dir(spark, "named")
+    refresh.create_named(docs, root)
+    number = lambda value: F.lit(value).cast("long")
+    batches = docs.withColumn("batch_id", F.explode(F.sequence(number(1), number(6)))).withColumn("seq", F.col("batch_id")).withColumn("title", F.concat(F.lit("load "), "batch_id"))
+    written, write, fold = [], buckets._write, buckets.fold
+    monkeypatch.setattr(buckets, "_write", lambda *a: written.append(a[-1]) or write(*a))
+    monkeypatch.setattr(buckets, "fold", lambda spark, before: before)  # the writer dies before its last step
+    loads = refresh.load_batches(root, batches.where("batch_id < 6")).collect()
+    assert [(r.batch_id, r.replaced, r.docs) for r in loads] == [(i, 60, 60) for i in range(1, 6)] and not written
+    assert snapshots.current_number(spark, root) == 6  # one commit for each load
+    assert [tuple(r) for r in refresh.open_named(spark, root).groupBy("title").count().collect()] == [("load 5", 60)]
+    monkeypatch.setattr(buckets, "fold", fold)
+    refresh.load_batches(root, batches)
+    assert len(written) == 1 and not buckets.latest(spark, root).layers
+    assert [tuple(r) for r in refresh.open_named(spark, root).groupBy("title").count().collect()] == [("load 6", 60)]
+
+
 def test_compacted_index_equals_a_fresh_one(spark, loaded):
     old, new, _ = loaded
     root = work_dir(spark, "index")
