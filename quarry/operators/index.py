@@ -168,6 +168,10 @@ class TextIndex:
         """All postings, derived in the way that is best for reading the whole collection."""
         return self.postings if self.tokens is None else postings_within_rows(self.tokens)
 
+    def every_term(self) -> DataFrame:
+        """The vocabulary, derived in the way that is best for reading all of it: tasks send terms, not postings."""
+        return self.vocabulary if self.tokens is None else term_stats(self.every_posting())
+
     def with_terms(self, wanted: Column) -> "TextIndex":
         """The index of the terms for which ``wanted`` (of ``field`` and ``term``) is true, stored; their statistics are complete."""
         from quarry.session import pin

@@ -43,6 +43,12 @@ def test_postings_of_whole_collections_stay_in_their_task(alike):
     assert sent_rows(got) == 0
 
 
+def test_vocabulary_is_counted_before_terms_are_sent(alike):
+    index = TextIndex.from_documents(alike)
+    assert sorted(map(tuple, index.every_term().collect())) == sorted(map(tuple, index.vocabulary.collect()))
+    assert sent_rows(index.every_term()) < index.postings.count() / 10
+
+
 def test_similar_documents_are_sent_whole(spark, alike):
     index = TextIndex.from_documents(alike).pinned()
     words = index.postings.where("field = 'subject'").selectExpr("core", "id AS seed_id", "field", "term", "1.0D AS w")
