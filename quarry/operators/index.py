@@ -314,7 +314,7 @@ def update_index(root: str, old_docs: DataFrame, new_docs: DataFrame,
     current = TextIndex.load(spark, root)
     updated = update_postings(current.postings, current.vocabulary, current.field_stats, old_docs, new_docs, fields)
     changed_ids = old_docs.select("id").unionByName(new_docs.select("id")).distinct()
-    write_update(root, changed_ids, build_postings(new_docs, fields), updated.vocabulary, updated.field_stats, number)
+    write_update(root, changed_ids, postings_within_rows(field_tokens(new_docs, fields)), updated.vocabulary, updated.field_stats, number)
     return TextIndex.load(spark, root)
 
 
@@ -331,11 +331,11 @@ def update_postings(postings: DataFrame, vocabulary: DataFrame, fstats: DataFram
     changed_ids = old_docs.select("id").unionByName(new_docs.select("id")).distinct()
     old_tok = field_tokens(old_docs, fields)
     new_tok = field_tokens(new_docs, fields)
-    new_post = postings_from_tokens(new_tok)
+    new_post = postings_within_rows(new_tok)
     kept = postings.join(changed_ids, "id", "left_anti")
     postings2 = kept.select(*POSTING_COLUMNS).unionByName(new_post)
 
-    old_post = postings_from_tokens(old_tok)
+    old_post = postings_within_rows(old_tok)
     delta_vocab = (term_stats(new_post)
                    .unionByName(term_stats(old_post).select("core", "field", "term",
                                                            (-F.col("df")).alias("df"),
