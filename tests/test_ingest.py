@@ -247,3 +247,24 @@ def test_small_files_share_a_micro_batch(spark):
     live.run_feed_stream(stream_table(spark, os.path.join(work, "feed.parquet"), spark.range(1).select(F.col("id").alias("seq")).schema),
                          os.path.join(work, "ckpt"), lambda df, _: sizes.append(df.count()))
     assert sizes == [6]
+
+
+def _made_up_feed(spark, *docs):
+    """Feed rows of one core, numbered from 1; the documents are made up."""
+    rows = [(i, "shop", dt.datetime(2024, 1, 1), doc) for i, doc in enumerate(docs, 1)]
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
+def test_stream_keeps_documents_once(spark, small_tables):
+    """Live versions are in the stored collection only, not in a second store of the stream's own."""
+    work = tempfile.mkdtemp(prefix="merge-")
+    src, root, ckpt = (os.path.join(work, name) for name in ("feed", "live", "ckpt"))
+    base = open_collection(spark, small_tables).limit(0)
+    feed = _made_up_feed(spark, '{"id": "a", "title": "old"}', '{"id": "a", "title": "new"}', "{broken", '{"title": "no id"}')
+    for part in (feed.where("seq > 1"), feed.where("seq = 1")):  # the older version arrives last
+        part.coalesce(1).write.mode("append").parquet(src)
+        live.ingest_stream(base, spark.readStream.schema(FEED_SCHEMA).parquet(src), root, ckpt)
+    assert [(r["id"], r["title"], r["seq"]) for r in live.live_collection(spark, root).collect()] == [("a", "new", 2)]
+    rejected = spark.read.parquet(*[os.path.join(root, "quarantine", b) for b in os.listdir(os.path.join(root, "quarantine"))])
+    assert sorted((r["seq"], r["reason"]) for r in rejected.collect()) == [(3, "malformed"), (4, "missing_id")]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
