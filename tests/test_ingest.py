@@ -268,3 +268,11 @@ def test_stream_keeps_documents_once(spark, small_tables):
     rejected = spark.read.parquet(*[os.path.join(root, "quarantine", b) for b in os.listdir(os.path.join(root, "quarantine"))])
     assert sorted((r["seq"], r["reason"]) for r in rejected.collect()) == [(3, "malformed"), (4, "missing_id")]
     assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
+def test_replaced_documents_leave_the_vocabulary(spark):
+    """A document counts once for each of its terms and as often as it holds them; what it replaces is taken off."""
+    rows = [(1, "shop", "Pump pump", "a b a"), (1, "shop", None, "b"), (-1, "shop", "pump", "b c")]
+    got = live._term_changes(spark.createDataFrame(rows, "sign int, core string, title string, subject string"))
+    assert sorted(map(tuple, got.collect())) == [("shop", "subject", "a", 1, 2), ("shop", "subject", "b", 1, 1),
+                                                 ("shop", "subject", "c", -1, -1), ("shop", "title", "pump", 0, 1)]
