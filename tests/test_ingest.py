@@ -276,3 +276,9 @@ def test_replaced_documents_leave_the_vocabulary(spark):
     got = live._term_changes(spark.createDataFrame(rows, "sign int, core string, title string, subject string"))
     assert sorted(map(tuple, got.collect())) == [("shop", "subject", "a", 1, 2), ("shop", "subject", "b", 1, 1),
                                                  ("shop", "subject", "c", -1, -1), ("shop", "title", "pump", 0, 1)]
+
+
+def test_micro_batches_grow_with_the_collection(spark, small_tables):
+    table = os.path.join(small_tables, "core_docs.parquet")
+    assert live.batch_bytes(spark, table, least=1) == os.path.getsize(table)
+    assert live.batch_bytes(spark, table, least=1 << 40) == 1 << 40
