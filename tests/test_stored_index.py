@@ -5,12 +5,18 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from quarry.operators import match
-from quarry.operators.index import TextIndex, build_index
+from quarry.operators.index import POSTING_COLUMNS, TextIndex, build_index, build_postings, compact_index
 from quarry.operators.scoring import relevance
+from quarry.plans import refresh
 from quarry.session import work_dir
 from quarry.sources import snapshots
-from quarry.sources.tables import open_collection
+from quarry.sources.tables import open_collection, read_table
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def bucket_of_file():
@@ -37,3 +43,19 @@ def test_searches_of_the_buckets_equal_those_of_the_documents(spark, built):
     for search in (lambda i: relevance(i, "assets", "subject", "treboba zionain"), lambda i: match.pattern_query(i, "assets", "subject", "*ebo*", "wildcard")):
         rows = [sorted((r.id, round(r.score, 9)) for r in search(index).collect()) for index in (stored, fresh)]
         assert rows[0] == rows[1] != []
+
+
+def test_updates_and_compaction_send_only_replaced_ids(spark, small_tables):
+    root, index = work_dir(spark, "named"), work_dir(spark, "index")
+    first = refresh.create_named(open_collection(spark, small_tables), root)
+    TextIndex.from_documents(first).write(index, derive_statistics=True)
+    second = refresh.add_batches(root, read_table(spark, small_tables, "doc_batches"))
+    refresh.follow_collection(index, first, second, refresh.open_named(spark, root, "changed"))
+    third = refresh.add_feed(root, read_table(spark, small_tables, "doc_feed"))
+    updated = refresh.follow_collection(index, second, third, refresh.open_named(spark, root, "changed"))
+    steps = plan(updated.postings)
+    assert steps.count("Bucketed: true") == steps.count("LeftAnti") == 2  # what was built, and the first update
+    assert steps.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in steps
+    _, want = spark_rows(build_postings(third).select(*POSTING_COLUMNS))
+    for found in (updated, compact_index(spark, index)):
+        assert spark_rows(found.postings.select(*POSTING_COLUMNS))[1] == want
